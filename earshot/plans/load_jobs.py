@@ -12,13 +12,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from ..sources import tables
+from ..sources import exports, tables
 from ..sources.warehouse import LoadInterrupted, Warehouse
 from . import loading
-from .listens import with_listen_date
 from .reports import daily_active_users_of
 
 
@@ -112,6 +110,19 @@ def ingest_export(spark, tables_dir, load_time: dt.datetime | None = None):
     return wh.listens()
 
 
+def load_export_files(spark, inputs, tables_dir, load_time: dt.datetime | None = None,
+                      source_name: str | None = None, allow_shared_sources: bool = False):
+    """Load export files (a folder or a list of files) into a new warehouse seeded by tables_dir.
+
+    Sources are named by their path relative to the folder. Missing or hidden
+    files fail while listing, before anything is read or written.
+    """
+    batch = exports.read_export_files(spark, inputs, source_name, allow_shared_sources)
+    wh = new_warehouse(spark, tables_dir)
+    wh.ingest(batch, load_time)
+    return wh.listens()
+
+
 def load_summary(spark, tables_dir, load_time: dt.datetime | None = None):
     wh = new_warehouse(spark, tables_dir)
     return wh.ingest(_batch(spark, tables_dir), load_time)
@@ -139,7 +150,3 @@ def recover_failed_load(spark, tables_dir, load_time: dt.datetime | None = None,
     wh.ingest(batch, load_time)
     return wh.listens()
 
-
-def facts_with_dates(log: DataFrame) -> DataFrame:
-    return with_listen_date(log).select("listen_id", "user_name", "listened_at", "listened_at_ts", "track_key",
-                                        "source_file", "ingested_at", F.col("listen_date"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.timefns import instant_epoch_seconds, instant_utc_date, utc_wall_in_zone
+from ..operators.components import connected_components
 from ..operators.grouping import first_per_group, top_k, top_n_per_group, trailing_range_max
 from ..sources import tables
 from .listens import dedupe_listens, listens_of_day, timed
@@ -482,3 +483,28 @@ def unplayed_tracks(spark, tables_dir):
 
 def co_listened_track_pairs(spark, tables_dir, k: int = 20, min_shared: int = 2):
     return co_listened_track_pairs_of(_log(spark, tables_dir), k, min_shared)
+
+
+def recording_identity_groups_of(track: DataFrame) -> DataFrame:
+    """Group track keys linked by a shared recording id or a shared artist and title.
+
+    Empty and NULL values link nothing; values are compared byte for byte.
+    """
+    def filled(c: str):
+        return F.col(c).isNotNull() & (F.col(c) != F.lit(""))
+
+    by_recording = track.where(filled("recording_msid")).select(
+        "track_key", F.struct(F.lit("recording").alias("kind"), F.col("recording_msid").alias("a"),
+                              F.lit(None).cast("string").alias("b")).alias("key"))
+    by_title = track.where(filled("artist_name") & filled("track_name")).select(
+        "track_key", F.struct(F.lit("title").alias("kind"), F.col("artist_name").alias("a"),
+                              F.col("track_name").alias("b")).alias("key"))
+    members = track.select("track_key").distinct()
+    groups = connected_components(members, by_recording.unionByName(by_title), member="track_key")
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return (track.select("track_key").join(groups, "track_key").join(sizes, "component")
+            .select("track_key", F.col("component").alias("group_key"), F.col("group_size").cast("bigint")))
+
+
+def recording_identity_groups(spark, tables_dir):
+    return recording_identity_groups_of(_track(spark, tables_dir))
