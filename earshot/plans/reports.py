@@ -141,13 +141,13 @@ def rolling_active_users_of(log: DataFrame, days: int = 7) -> DataFrame:
     return rolling_active_users_from_user_days(_user_days(log), days)
 
 
-def new_users_per_day_of(log: DataFrame) -> DataFrame:
-    """Users whose first UTC listen date is each day, and the running total."""
-    listens = timed(dedupe_listens(log.select("listen_id", "user_name", "listened_at_ts", "ingested_at", "source_file")))
-    firsts = listens.groupBy("user_name").agg(F.min("listen_date").alias("date"))
+def new_users_from_user_days(user_days: DataFrame) -> DataFrame:
+    """New users per calendar day (first active date) and the running total, from (date, user_name)."""
+    firsts = user_days.groupBy("user_name").agg(F.min("date").alias("date"))
     per_day = firsts.groupBy("date").agg(F.count(F.lit(1)).alias("new_users"))
     calendar = firsts.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).select(
         F.explode(F.sequence("lo", "hi")).alias("date"))
+    # One row per calendar day: a small, bounded table, so one ordered window suffices.
     running = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     return (calendar.join(per_day, "date", "left")
             .select("date", F.coalesce("new_users", F.lit(0)).cast("bigint").alias("new_users"))
@@ -155,6 +155,11 @@ def new_users_per_day_of(log: DataFrame) -> DataFrame:
             .orderBy("date"))
 
 
+def new_users_per_day_of(log: DataFrame) -> DataFrame:
+    """Users whose first UTC listen date is each day, and the running total."""
+    return new_users_from_user_days(_user_days(log))
+
+
 def hourly_listening_profile_of(log: DataFrame, tz: str = "UTC") -> DataFrame:
     """Listens, listeners and share per weekday (1 = Monday) and hour, all 168 slots."""
     listens = timed(dedupe_listens(log.select("listen_id", "user_name", "listened_at_ts", "ingested_at", "source_file")))
