@@ -40,7 +40,8 @@ def check_listen_not_null_of(log: DataFrame) -> DataFrame:
 
 
 def check_listen_track_orphans_of(log: DataFrame, track: DataFrame) -> DataFrame:
-    return check_foreign_key(log.select("listen_id", "track_key", "source_file"), track, "track_key")
+    return check_foreign_key(log.select("listen_id", "track_key", "source_file"), track, "track_key").select(
+        "listen_id", "track_key", "source_file")
 
 
 def check_listen_id_consistency_of(log: DataFrame) -> DataFrame:

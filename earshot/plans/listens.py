@@ -21,13 +21,19 @@ def with_listen_date(df: DataFrame) -> DataFrame:
     return df.withColumn("listen_date", utc_date("listened_at_ts"))
 
 
+# When rows of one listen id share their load time and source, these columns
+# (those present) decide, so that every run and every retried task keeps the same row.
+TIE_BREAKERS = ["user_name", "listened_at_ts", "listened_at", "track_key"]
+
+
 def dedupe_listens(log: DataFrame) -> DataFrame:
     """One row per listen_id (the first load's row), with listen_date added.
 
     Spark prunes the columns a report does not use below the window, and
     limits each listen id to one row before the shuffle.
     """
-    first = first_per_group(log, ["listen_id"], ["ingested_at", "source_file"])
+    order = ["ingested_at", "source_file"] + [c for c in TIE_BREAKERS if c in log.columns]
+    first = first_per_group(log, ["listen_id"], order)
     return with_listen_date(first)
 
 

@@ -170,9 +170,10 @@ def hourly_listening_profile_of(log: DataFrame, tz: str = "UTC") -> DataFrame:
         F.sum("n").alias("listens"), F.count(F.lit(1)).alias("listeners"))
     all_timed = per_slot.agg(F.sum("listens")).scalar()
     spark = log.sparkSession
-    grid = (spark.range(7).select((F.col("id") + 1).cast("int").alias("weekday"))
-            .join(spark.range(24).select(F.col("id").cast("int").alias("hour"))))
-    joined = grid.join(F.broadcast(per_slot), ["weekday", "hour"], "left")
+    # The 168 (weekday, hour) slots, numbered 0 to 167.
+    grid = spark.range(7 * 24).select((F.floor(F.col("id") / 24) + 1).cast("int").alias("weekday"),
+                                      (F.col("id") % 24).cast("int").alias("hour"))
+    joined = grid.join(per_slot, ["weekday", "hour"], "left")
     listens_col = F.coalesce("listens", F.lit(0)).cast("bigint")
     return (joined.select(
         "weekday", "hour", listens_col.alias("listens"),

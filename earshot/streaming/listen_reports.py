@@ -31,8 +31,10 @@ from ..schemas import LISTENS
 from ..session import scratch_path
 from .state import BATCH, batch_path, committed_batches, stream_source
 
-_WINNER_COLUMNS = ["listen_id", "user_name", "listen_date", "ingested_at", "source_file"]
-_RANK = ["ingested_at", "source_file"]
+_WINNER_COLUMNS = ["listen_id", "user_name", "listened_at_ts", "ingested_at", "source_file"]
+# The order that picks the row of a listen id, as in the batch reports; ties
+# that remain cannot change a user's day.
+_RANK = ["ingested_at", "source_file", "user_name", "listened_at_ts"]
 
 Report = Callable[[DataFrame], DataFrame]
 
@@ -95,24 +97,25 @@ class ListenReportStream:
         return self.spark.read.schema(schema).parquet(batch_path(self._folder("user_days"), done[-1]))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("listen_id", "user_name", utc_date("listened_at_ts").alias("listen_date"),
-                            "ingested_at", "source_file")
+        rows = batch.select(*_WINNER_COLUMNS)
         candidates = first_per_group(rows, ["listen_id"], _RANK)
-        winner_schema = "listen_id STRING, user_name STRING, listen_date DATE, ingested_at TIMESTAMP, source_file STRING"
+        winner_schema = ("listen_id STRING, user_name STRING, listened_at_ts TIMESTAMP_NTZ, ingested_at TIMESTAMP, "
+                         "source_file STRING")
         earlier = self._read_batches("winners", winner_schema, batch_id)
         previous = first_per_group(earlier.join(candidates.select("listen_id"), "listen_id", "left_semi"),
                                    ["listen_id"], _RANK)
         prev = previous.select("listen_id", *[F.col(c).alias(f"p_{c}") for c in _WINNER_COLUMNS[1:]])
         joined = candidates.join(prev, "listen_id", "left")
         better = (F.col("p_ingested_at").isNull()
-                  | (F.struct("ingested_at", "source_file") < F.struct("p_ingested_at", "p_source_file")))
+                  | (F.struct(*_RANK) < F.struct(*[F.col(f"p_{c}") for c in _RANK])))
         changed = joined.where(better).persist()
         try:
             changed.select(*_WINNER_COLUMNS).write.mode("overwrite").parquet(
                 batch_path(self._folder("winners"), batch_id))
-            deltas = changed.select("user_name", "listen_date", F.lit(1).alias("delta")).unionByName(
+            deltas = changed.select("user_name", utc_date("listened_at_ts").alias("listen_date"),
+                                    F.lit(1).alias("delta")).unionByName(
                 changed.where(F.col("p_ingested_at").isNotNull()).select(
-                    F.col("p_user_name").alias("user_name"), F.col("p_listen_date").alias("listen_date"),
+                    F.col("p_user_name").alias("user_name"), utc_date("p_listened_at_ts").alias("listen_date"),
                     F.lit(-1).alias("delta")))
             snapshot = (self._snapshot_before(batch_id).select("user_name", "listen_date",
                                                                F.col("listens").alias("delta"))
