@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.timefns import instant_epoch_seconds, instant_utc_date, utc_wall_in_zone
 from ..operators.components import connected_components
+from ..operators.cooccurrence import MAX_ITEMS_PER_HOLDER, top_cooccurring
 from ..operators.grouping import first_per_group, top_k, top_n_per_group, trailing_range_max
 from ..sources import tables
 from .listens import dedupe_listens, listens_of_day, timed
@@ -344,33 +345,27 @@ def unplayed_tracks_of(log: DataFrame, track: DataFrame) -> DataFrame:
     return track.join(played, "track_key", "left_anti")
 
 
-def co_listened_track_pairs_of(log: DataFrame, k: int = 20, min_shared: int = 2) -> DataFrame:
-    """Per track, the k other tracks with most shared listeners.
+def co_listened_track_pairs_of(log: DataFrame, k: int = 20, min_shared: int = 2,
+                               max_tracks_per_user: int = MAX_ITEMS_PER_HOLDER) -> DataFrame:
+    """Per track, the k other tracks with most shared listeners (at least min_shared).
 
-    Pairs come from joining each user's distinct tracks with themselves. A
-    track with fewer than min_shared listeners cannot reach the threshold and
-    is dropped first. The pair join is an equi-join on user, which adaptive
-    execution splits when one user holds many tracks, and pair counts are
-    combined before their shuffle.
+    Users with up to max_tracks_per_user distinct tracks contribute their
+    track pairs through a join; heavier users, who count like any other, are
+    handled as dense blocks (see ``top_cooccurring``), so no user's track
+    pairs are ever listed one by one.
     """
     listens = dedupe_listens(log.select("listen_id", "user_name", "track_key", "listened_at_ts",
                                         "ingested_at", "source_file"))
     user_tracks = listens.where(F.col("track_key").isNotNull()).select("user_name", "track_key").distinct()
     listeners = user_tracks.groupBy("track_key").agg(F.count(F.lit(1)).alias("listeners"))
-    eligible = user_tracks.join(listeners.where(F.col("listeners") >= min_shared), "track_key").select(
-        "user_name", "track_key")
-    left = eligible.select("user_name", F.col("track_key").alias("a"))
-    right = eligible.select("user_name", F.col("track_key").alias("b"))
-    pairs = (left.join(right, "user_name").where(F.col("a") != F.col("b"))
-             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared_listeners"))
-             .where(F.col("shared_listeners") >= min_shared))
-    ranked = top_n_per_group(pairs, ["a"], [F.desc("shared_listeners"), F.asc("b")], k, rank_col="rank")
-    la = listeners.select(F.col("track_key").alias("a"), F.col("listeners").alias("track_listeners"))
-    lb = listeners.select(F.col("track_key").alias("b"), F.col("listeners").alias("other_listeners"))
-    return (ranked.join(la, "a").join(lb, "b")
-            .select(F.col("a").alias("track_key"), F.col("b").alias("other_key"),
-                    F.col("shared_listeners").cast("bigint"), F.col("track_listeners").cast("bigint"),
-                    F.col("other_listeners").cast("bigint"), F.col("rank").cast("int")))
+    best = top_cooccurring(user_tracks, "user_name", "track_key", k, min_shared, max_tracks_per_user)
+    la = listeners.select(F.col("track_key").alias("item"), F.col("listeners").alias("track_listeners"))
+    lb = listeners.select(F.col("track_key").alias("other"), F.col("listeners").alias("other_listeners"))
+    return (best.join(la, "item").join(lb, "other")
+            .select(F.col("item").alias("track_key"), F.col("other").alias("other_key"),
+                    F.col("shared").cast("bigint").alias("shared_listeners"),
+                    F.col("track_listeners").cast("bigint"), F.col("other_listeners").cast("bigint"),
+                    F.col("rank").cast("int")))
 
 
 # ---------------------------------------------------------------- jobs over a tables folder
@@ -487,8 +482,9 @@ def unplayed_tracks(spark, tables_dir):
     return unplayed_tracks_of(_log(spark, tables_dir), _track(spark, tables_dir))
 
 
-def co_listened_track_pairs(spark, tables_dir, k: int = 20, min_shared: int = 2):
-    return co_listened_track_pairs_of(_log(spark, tables_dir), k, min_shared)
+def co_listened_track_pairs(spark, tables_dir, k: int = 20, min_shared: int = 2,
+                            max_tracks_per_user: int = MAX_ITEMS_PER_HOLDER):
+    return co_listened_track_pairs_of(_log(spark, tables_dir), k, min_shared, max_tracks_per_user)
 
 
 def recording_identity_groups_of(track: DataFrame) -> DataFrame:

@@ -28,3 +28,10 @@ def test_matches_sql(spark, sf_dir, name):
 @pytest.mark.parametrize("name", sql_names())
 def test_matches_sql_on_odd_tables(spark, odd_dir, name):
     assert_same_rows(job(name)(spark, odd_dir), odd_dir, read_sql(name), ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("max_tracks_per_user", [0, 5, 40])
+def test_co_listened_pairs_with_heavy_users(spark, sf_dir, max_tracks_per_user):
+    """Users above the pair limit go through dense block products; the result is unchanged."""
+    got = reports.co_listened_track_pairs(spark, sf_dir, max_tracks_per_user=max_tracks_per_user)
+    assert_same_rows(got, sf_dir, read_sql("co_listened_track_pairs"))
