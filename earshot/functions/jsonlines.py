@@ -54,6 +54,8 @@ _OBJECT_START = r"^[ \t\n\r]*\{"
 _BLANK = r"^\s*$"
 # A JSON string literal, written so that long strings do not recurse deeply.
 _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# A decimal number as text: sign, digits with an optional point, optional exponent.
+_DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 # Non-numeric number spellings the strict grammar does not allow.
 _LENIENT_WORDS = r"INF|\+Inf"
 
@@ -142,7 +144,9 @@ def classify_lines(df: DataFrame, line: str = "line") -> DataFrame:
     artist_msid = pick("_typed.k.track_metadata.additional_info.artist_msid", F.col("_info_loose.artist_msid"))
     release_msid = pick("_typed.k.track_metadata.additional_info.release_msid", F.col("_info_loose.release_msid"))
 
-    seconds = F.expr("try_cast(_raw_time AS DECIMAL(38, 0))")
+    # A time is a number, or a string holding a plain decimal number (exponent
+    # allowed, no surrounding space), rounded half away from zero.
+    seconds = F.when(F.col("_raw_time").rlike(_DECIMAL_TEXT), F.expr("try_cast(_raw_time AS DECIMAL(38, 0))"))
     staged = staged.select(
         *df.columns,
         valid.alias("_valid"),
