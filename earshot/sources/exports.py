@@ -45,8 +45,8 @@ def _is_hidden(name: str) -> bool:
 
 def list_export_files(spark: SparkSession, inputs: str | Sequence[str],
                       source_name: str | None = None,
-                      allow_shared_sources: bool = False) -> list[tuple[str, str]]:
-    """(qualified path, source name) of every input file, in source-name order.
+                      allow_shared_sources: bool = False) -> list[tuple[str, str, int]]:
+    """(qualified path, source name, size in bytes) of every input file, in source-name order.
 
     A folder is listed recursively and each file is named by its path relative
     to the folder; a single file is named by its base name unless
@@ -57,7 +57,7 @@ def list_export_files(spark: SparkSession, inputs: str | Sequence[str],
     paths = [inputs] if isinstance(inputs, str) else list(inputs)
     if not paths:
         raise ExportInputError("no input files")
-    found: list[tuple[str, str]] = []
+    found: list[tuple[str, str, int]] = []
     for p in paths:
         fs, hpath = _hadoop(spark, p)
         if not fs.exists(hpath):
@@ -67,23 +67,24 @@ def list_export_files(spark: SparkSession, inputs: str | Sequence[str],
             root = fs.makeQualified(hpath).toString().rstrip("/")
             it = fs.listFiles(hpath, True)
             while it.hasNext():
-                file_path = it.next().getPath().toString()
+                st = it.next()
+                file_path = st.getPath().toString()
                 rel = file_path[len(root) + 1:]
-                found.append((file_path, rel))
+                found.append((file_path, rel, st.getLen()))
         else:
             file_path = fs.makeQualified(hpath).toString()
-            found.append((file_path, posixpath.basename(file_path)))
-    for file_path, name in found:
+            found.append((file_path, posixpath.basename(file_path), status.getLen()))
+    for file_path, name, _ in found:
         if any(_is_hidden(part) for part in name.split("/")):
             raise ExportInputError(f"hidden input file: {file_path}")
     if source_name is not None:
         if len(found) != 1:
             raise ExportInputError("a source name can be given for a single file only")
-        found = [(found[0][0], source_name)]
-    names = [n for _, n in found]
+        found = [(found[0][0], source_name, found[0][2])]
+    names = [n for _, n, _ in found]
     if len(set(names)) != len(names) and not allow_shared_sources:
         raise ExportInputError("two input files have one source name")
-    return sorted(found, key=lambda fn: (fn[1].encode("utf-8"), fn[0]))
+    return sorted(found, key=lambda f: (f[1].encode("utf-8"), f[0]))
 
 
 def _decoded_path(encoded: F.Column) -> F.Column:
@@ -92,7 +93,7 @@ def _decoded_path(encoded: F.Column) -> F.Column:
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
-def number_lines(spark: SparkSession, files: Iterable[tuple[str, str]]) -> DataFrame:
+def number_lines(spark: SparkSession, files: Iterable[tuple[str, str, int]]) -> DataFrame:
     """(source_file, line_number, line) of every physical line of the files.
 
     LF, CRLF and a lone CR end a line; a blank line is a line; a byte-order
@@ -100,9 +101,11 @@ def number_lines(spark: SparkSession, files: Iterable[tuple[str, str]]) -> DataF
     numbered one after another in path order.
     """
     files = list(files)
+    # One row per input file: the listing the driver already holds.
     names = spark.createDataFrame(
-        [(p, n, i) for i, (p, n) in enumerate(files)], "file_path STRING, source_file STRING, file_order INT")
-    raw = (spark.read.option("lineSep", "\n").text([p for p, _ in files])
+        [(p, n, i, size) for i, (p, n, size) in enumerate(files)],
+        "file_path STRING, source_file STRING, file_order INT, file_bytes BIGINT")
+    raw = (spark.read.option("lineSep", "\n").text([p for p, _, _ in files])
            .select(F.col("value"),
                    _decoded_path(F.col("_metadata.file_path")).alias("file_path"),
                    F.col("_metadata.file_size").alias("file_size"),
@@ -118,7 +121,7 @@ def number_lines(spark: SparkSession, files: Iterable[tuple[str, str]]) -> DataF
         F.count(F.lit(1)).alias("rows"), F.min("rid").alias("min_rid"), F.sum("n").alias("lines"),
         F.sum(F.octet_length("value") + 1).alias("bytes"), F.max("file_size").alias("file_size"),
         F.max(F.col("n") > 1).alias("has_cr"))
-    per_split = per_split.join(F.broadcast(names), "file_path")
+    per_split = per_split.join(F.broadcast(names.drop("file_bytes")), "file_path")
     per_file = Window.partitionBy("file_path")
     per_source = (Window.partitionBy("source_file").orderBy("file_order", "block_start")
                   .rowsBetween(Window.unboundedPreceding, -1))
@@ -152,8 +155,13 @@ def number_lines(spark: SparkSession, files: Iterable[tuple[str, str]]) -> DataF
         "first_line", F.posexplode("parts").alias("pos", "line"))
     line = F.when(F.col("bom") & F.col("file_start") & (F.col("pos") == 0),
                   F.concat(F.lit(BOM), F.col("line"))).otherwise(F.col("line"))
-    return numbered.select("source_file", (F.col("first_line") + F.col("pos") + 1).cast("bigint").alias("line_number"),
-                           line.alias("line"))
+    lines = numbered.select("source_file", (F.col("first_line") + F.col("pos") + 1).cast("bigint").alias("line_number"),
+                            line.alias("line"))
+    # A file holding only a byte-order mark reads as no rows, yet is one line.
+    bom_only = (names.where(F.col("file_bytes") == len(BOM.encode("utf-8")))
+                .join(stats.select("file_path"), "file_path", "left_anti")
+                .select("source_file", F.lit(1).cast("bigint").alias("line_number"), F.lit(BOM).alias("line")))
+    return lines.unionByName(bom_only)
 
 
 def read_export_files(spark: SparkSession, inputs: str | Sequence[str], source_name: str | None = None,
