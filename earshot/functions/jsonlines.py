@@ -178,8 +178,7 @@ def classify_lines(df: DataFrame, line: str = "line") -> DataFrame:
     )
     good = status == F.lit(STATUS_STAGED)
     listened_at = F.when(good, F.col("_seconds").cast("bigint"))
-    out = staged.select(
-        *df.columns,
+    result = F.struct(
         status.alias("status"),
         reason.alias("reason"),
         *[F.when(good, F.col(c)).alias(c) for c in ["user_name"]],
@@ -187,6 +186,10 @@ def classify_lines(df: DataFrame, line: str = "line") -> DataFrame:
         *[F.when(good, F.col(c)).alias(c) for c in
           ["artist_name", "track_name", "release_name", "recording_msid", "artist_msid", "release_msid"]],
     )
+    # The parses run once per line inside a one-element generator: Spark does
+    # not push a later filter (say, on status) below a generator, and would
+    # otherwise copy the parse expressions into that filter and run them twice.
+    out = staged.select(*df.columns, F.inline(F.array(result)))
     return out.withColumn("listened_at_ts", epoch_to_utc_wall("listened_at"))
 
 
