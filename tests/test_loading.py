@@ -167,3 +167,41 @@ def test_upsert_generic_merge(spark):
                                           "release_name STRING")
     merged = loading.upsert_track_dimension_of(staged, empty_dim)
     assert merged.count() == merged.select("track_key").distinct().count() == 5
+
+
+def test_golden_keys_and_reports(spark):
+    import datetime as dtm
+
+    from earshot.plans import reports
+    wh = new_warehouse(spark)
+    wh.ingest(batch(spark, "a.jsonl", FILE_A), T1)
+    wh.ingest(batch(spark, "b.jsonl", FILE_B), T3)
+    keys = {(r.source_file, r.line_number): (r.track_key, r.listen_id) for r in loading.compute_listen_keys_of(
+        batch(spark, "a.jsonl", FILE_A).unionByName(batch(spark, "b.jsonl", FILE_B))).collect()}
+    assert keys[("a.jsonl", 1)] == ("a6348ed3f8656c8119fa0ec0b0ca3296a0dda85a2267e23cc0fc64d0dd34da21",
+                                    "211446ed17ad4d057cece40d821f42cca2c0e8da72c07b5800a89084f1666b52")
+    assert keys[("a.jsonl", 3)][1] == "ec160f80015de7e46aeed5b7a7c57e741ee7c7f0eb1a8ee2bd516a6820a305f1"
+    assert keys[("a.jsonl", 10)][0] == "1867f76f89b18a0f04c72020a91ed03b5557354322022ed5b08d045d20b8689c"
+    assert keys[("b.jsonl", 4)][0] == "b03e173179554573cf9e6af7d54d9965a34b07783d0b440093b51cab964be1b7"
+
+    log, track = wh.listens(), wh.tracks()
+    d = dtm.date
+    assert [tuple(r) for r in reports.top_users_of(log).collect()] == [("ana", 6), ("bo", 3), ("", 1), ("cy", 1)]
+    assert reports.active_users_on_day_of(log, "2019-03-01").first()[0] == 3
+    assert reports.active_users_on_day_of(log, "2019-03-05").first()[0] == 0
+    assert [tuple(r) for r in reports.first_listen_per_user_of(log, track).collect()] == [
+        ("", dtm.datetime(2019, 3, 1, 12), "Émile", "Été", None),
+        ("ana", dtm.datetime(2019, 3, 1), "Alder", "One", "First"),
+        ("bo", dtm.datetime(2019, 3, 1, 12), "Birch", "Two", ""),
+        ("cy", dtm.datetime(2019, 2, 28, 23, 59, 59), None, None, None)]
+    assert [tuple(r) for r in reports.top_days_per_user_of(log).collect()] == [
+        ("", 1, d(2019, 3, 1)), ("ana", 3, d(2019, 3, 1)), ("ana", 1, d(2019, 3, 2)), ("ana", 1, d(2019, 3, 3)),
+        ("bo", 1, d(2019, 3, 1)), ("bo", 1, d(2019, 3, 2)), ("bo", 1, d(2019, 3, 10)), ("cy", 1, d(2019, 2, 28))]
+    assert [tuple(r) for r in reports.daily_active_users_of(log).collect()] == [
+        (d(2019, 2, 28), 1, 25.0), (d(2019, 3, 1), 3, 75.0), (d(2019, 3, 2), 2, 50.0), (d(2019, 3, 3), 1, 25.0),
+        (d(2019, 3, 10), 2, 50.0)]
+    assert [r.number_active_users for r in reports.rolling_active_users_of(log).collect()] == \
+        [1, 4, 4, 4, 4, 4, 4, 3, 2, 1, 2]
+    daily = {r.date: r.number_active_users for r in reports.daily_active_users_of(log).collect()}
+    one_day = {r.date: r.number_active_users for r in reports.rolling_active_users_of(log, 1).collect()}
+    assert all(one_day[day] == n for day, n in daily.items())
