@@ -26,6 +26,11 @@ PERCENTILE_ACCURACY = 10_000
 _DEDUPE_COLUMNS = ["listen_id", "user_name", "listened_at_ts", "ingested_at", "source_file"]
 
 
+def _member(c: str) -> F.Column:
+    """The value a sketch counts: the sketch library skips empty strings, and the empty name is a user."""
+    return F.concat(F.lit("u"), F.col(c))
+
+
 def _estimate(sketch_col: str) -> F.Column:
     return F.hll_sketch_estimate(F.col(sketch_col)).cast("double")
 
@@ -37,7 +42,7 @@ def _exact_total(log: DataFrame) -> F.Column:
 def _day_sketches(log: DataFrame) -> DataFrame:
     listens = timed(dedupe_listens(log.select(*_DEDUPE_COLUMNS)))
     return listens.groupBy(F.col("listen_date").alias("date")).agg(
-        F.hll_sketch_agg("user_name", LG_CONFIG_K).alias("sketch"))
+        F.hll_sketch_agg(_member("user_name"), LG_CONFIG_K).alias("sketch"))
 
 
 def _share(estimate: F.Column, total: F.Column) -> F.Column:
@@ -80,7 +85,7 @@ def approx_rolling_active_users_of(log: DataFrame, days: int = 7) -> DataFrame:
 def approx_total_listeners_of(log: DataFrame) -> DataFrame:
     """One sketch over all timed rows: repeated rows never add a user, so no dedupe is needed."""
     timed_rows = log.where(F.col("listened_at_ts").isNotNull())
-    return timed_rows.agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_name", LG_CONFIG_K))
+    return timed_rows.agg(F.hll_sketch_estimate(F.hll_sketch_agg(_member("user_name"), LG_CONFIG_K))
                           .cast("double").alias("total_users"))
 
 
@@ -89,7 +94,7 @@ def approx_track_listeners_of(log: DataFrame) -> DataFrame:
                                         "ingested_at", "source_file"))
     return (listens.where(F.col("track_key").isNotNull())
             .groupBy("track_key").agg(F.count(F.lit(1)).cast("bigint").alias("listens"),
-                                      F.hll_sketch_agg("user_name", LG_CONFIG_K).alias("sketch"))
+                                      F.hll_sketch_agg(_member("user_name"), LG_CONFIG_K).alias("sketch"))
             .select("track_key", "listens", _estimate("sketch").alias("listeners")))
 
 
