@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import scratch_path
+from ..session import checkpoint_root, scratch_path
 from ..sources import exports, tables
 from ..sources.warehouse import LoadInterrupted, Warehouse
 from . import loading
@@ -117,7 +117,11 @@ def load_export_files(spark, inputs, tables_dir, load_time: dt.datetime | None =
     Sources are named by their path relative to the folder. Missing or hidden
     files fail while listing, before anything is read or written.
     """
-    batch = exports.read_export_files(spark, inputs, source_name, allow_shared_sources)
+    # Line numbers come from row ids of the file scan; the numbered lines are
+    # checkpointed to the shared folder so that a lost executor cannot make
+    # Spark recompute them with a different split of the files.
+    checkpoint_root(spark)
+    batch = exports.read_export_files(spark, inputs, source_name, allow_shared_sources).checkpoint()
     wh = new_warehouse(spark, tables_dir)
     wh.ingest(batch, load_time)
     return wh.listens()

@@ -155,3 +155,36 @@ def test_approximate_reports_stay_within_bounds(spark, sf_dir):
             assert ranks and min(abs(rank - target) for rank in ranks) <= max(1, 0.01 * n)
     top = [tuple(r) for r in approx.approx_top_users(spark, sf_dir).collect()]
     assert [(u, float(n)) for u, n in reports.top_users(spark, sf_dir).collect()] == top
+
+
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_user_listening_sessions(spark, request, which):
+    import datetime as dt
+
+    from earshot.plans import sessions
+    folder = request.getfixturevalue(which)
+    winners = {}
+    for r in tables.listen_log(spark, folder).collect():
+        key = (r.ingested_at, r.source_file.encode("utf-8"), r.user_name or "", r.listened_at_ts or dt.datetime.min)
+        if r.listen_id not in winners or key < winners[r.listen_id][0]:
+            winners[r.listen_id] = (key, r)
+    times = defaultdict(list)
+    for _, r in winners.values():
+        if r.listened_at_ts is not None:
+            times[r.user_name].append((r.listened_at_ts - dt.datetime(1970, 1, 1)).total_seconds())
+    expected = {}
+    for user, ts in times.items():
+        ts.sort()
+        runs, start, prev, n = [], ts[0], ts[0], 0
+        for t in ts:
+            if t - prev > 1800:
+                runs.append((prev - start, n))
+                start, n = t, 0
+            prev, n = t, n + 1
+        runs.append((prev - start, n))
+        expected[user] = (len(runs), len(ts), int(max(r[0] for r in runs)), max(r[1] for r in runs),
+                          round(len(ts) / len(runs), 6))
+    got = {r.user_name: (r.sessions, r.listens, r.longest_session_seconds, r.longest_session_listens,
+                         round(r.mean_session_listens, 6))
+           for r in sessions.user_listening_sessions(spark, folder).collect()}
+    assert got == expected
