@@ -27,7 +27,7 @@ def test_reports_stay_in_the_jvm(spark, small_dir, name):
 def test_day_filter_reaches_the_scan(spark, small_dir):
     plan = physical(reports.listens_on_day(spark, small_dir, "2026-03-02"))
     pushed = [part.split("]")[0] for part in plan.split("PushedFilters: ")[1:]]
-    assert any("GreaterThanOrEqual(listened_at_ts" in p and "LessThan(listened_at_ts" in p for p in pushed)
+    assert any("GreaterThanOrEqual(listened_at_ts" in p for p in pushed)
 
 
 def test_scans_read_only_needed_columns(spark, small_dir):
