@@ -188,3 +188,26 @@ def test_user_listening_sessions(spark, request, which):
                          round(r.mean_session_listens, 6))
            for r in sessions.user_listening_sessions(spark, folder).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("tz", ["America/New_York", "Asia/Kolkata", "UTC"])
+def test_daily_active_users_in_zone(spark, sf_dir, tz):
+    import datetime as dt
+    from zoneinfo import ZoneInfo
+
+    winners = {}
+    for r in tables.listen_log(spark, sf_dir).collect():
+        key = (r.ingested_at, r.source_file.encode("utf-8"), r.user_name or "", r.listened_at_ts or dt.datetime.min)
+        if r.listen_id not in winners or key < winners[r.listen_id][0]:
+            winners[r.listen_id] = (key, r)
+    days = defaultdict(set)
+    users = set()
+    for _, r in winners.values():
+        if r.listened_at_ts is not None:
+            local = r.listened_at_ts.replace(tzinfo=dt.timezone.utc).astimezone(ZoneInfo(tz))
+            days[local.date()].add(r.user_name)
+            users.add(r.user_name)
+    got = {r.date: (r.number_active_users, r.percentage_active_users)
+           for r in reports.daily_active_users_in_zone(spark, sf_dir, tz).collect()}
+    assert {d: n for d, (n, _) in got.items()} == {d: len(u) for d, u in days.items()}
+    assert all(abs(p - 100.0 * n / len(users)) <= 0.005 + 1e-9 for n, p in got.values())

@@ -3,6 +3,8 @@
 import datetime as dt
 from collections import defaultdict
 
+import pytest
+
 from earshot.plans import load_jobs, reports
 from earshot.plans.loading import DEFAULT_LOAD_TIME
 from earshot.sources import tables
@@ -40,7 +42,9 @@ def _winners(spark, folder):
     return {k: v[1] for k, v in best.items()}
 
 
-def test_new_listens_and_what_they_change(spark, sf_dir):
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_new_listens_and_what_they_change(spark, request, which):
+    sf_dir = request.getfixturevalue(which)
     staged = _staged(spark, sf_dir)
     log = tables.listen_log(spark, sf_dir).collect()
     stored_ids = {r.listen_id for r in log}
@@ -87,7 +91,9 @@ def test_new_listens_and_what_they_change(spark, sf_dir):
                                                     load_jobs.daily_active_users_after_load(spark, sf_dir).collect()]
 
 
-def test_batch_duplicates_and_redeliveries(spark, sf_dir):
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_batch_duplicates_and_redeliveries(spark, request, which):
+    sf_dir = request.getfixturevalue(which)
     staged = _staged(spark, sf_dir)
     stored_ids = {r.listen_id for r in tables.listen_log(spark, sf_dir).collect()}
     copies = defaultdict(list)
@@ -105,7 +111,9 @@ def test_batch_duplicates_and_redeliveries(spark, sf_dir):
     assert got == expected_missing
 
 
-def test_track_variants_and_collisions(spark, sf_dir):
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_track_variants_and_collisions(spark, request, which):
+    sf_dir = request.getfixturevalue(which)
     staged = _staged(spark, sf_dir)
     batch_tuples = {(s["track"],) + s["attrs"] for s in staged}
     assert {tuple(r) for r in load_jobs.batch_distinct_tracks(spark, sf_dir).collect()} == batch_tuples
