@@ -70,9 +70,6 @@ REASON_NO_USER = "no_user"
 REASON_NO_TIME = "no_time"
 REASON_BAD_TIME = "bad_time"
 
-PARSED_FIELDS = ["user_name", "listened_at", "listened_at_ts", "artist_name", "track_name", "release_name",
-                 "recording_msid", "artist_msid", "release_msid"]
-
 
 def _wrap(line: Column, prefix: str, suffix: str) -> Column:
     return F.concat(F.lit(prefix), line, F.lit(suffix))

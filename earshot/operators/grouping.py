@@ -44,9 +44,3 @@ def trailing_range_max(df: DataFrame, keys: Sequence[str], date_col: str, value_
     w = (Window.partitionBy(*keys).orderBy(F.unix_date(F.col(date_col)))
          .rangeBetween(-(days - 1), 0))
     return df.withColumn(out_col, F.max(value_col).over(w))
-
-
-def rank_in_group(df: DataFrame, keys: Sequence[str], order: OrderSpec, rank_col: str = "rank") -> DataFrame:
-    """Row number within each group by ``order``."""
-    w = Window.partitionBy(*keys).orderBy(*_cols(order))
-    return df.withColumn(rank_col, F.row_number().over(w))

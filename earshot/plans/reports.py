@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.timefns import instant_epoch_seconds, instant_utc_date, utc_wall_in_zone
 from ..operators.components import connected_components
-from ..operators.cooccurrence import MAX_ITEMS_PER_HOLDER, top_cooccurring
+from ..operators.cooccurrence import top_cooccurring
 from ..operators.grouping import first_per_group, top_k, top_n_per_group, trailing_range_max
 from ..sources import tables
 from .listens import dedupe_listens, listens_of_day, timed
@@ -346,13 +346,13 @@ def unplayed_tracks_of(log: DataFrame, track: DataFrame) -> DataFrame:
 
 
 def co_listened_track_pairs_of(log: DataFrame, k: int = 20, min_shared: int = 2,
-                               max_tracks_per_user: int = MAX_ITEMS_PER_HOLDER) -> DataFrame:
+                               max_tracks_per_user: int | None = None) -> DataFrame:
     """Per track, the k other tracks with most shared listeners (at least min_shared).
 
-    Users with up to max_tracks_per_user distinct tracks contribute their
-    track pairs through a join; heavier users, who count like any other, are
-    handled as dense blocks (see ``top_cooccurring``), so no user's track
-    pairs are ever listed one by one.
+    Users with up to max_tracks_per_user distinct tracks (by default chosen
+    from the number of tracks) contribute their track pairs through a join;
+    heavier users, who count like any other, are handled as dense blocks (see
+    ``top_cooccurring``), so no heavy user's track pairs are listed one by one.
     """
     listens = dedupe_listens(log.select("listen_id", "user_name", "track_key", "listened_at_ts",
                                         "ingested_at", "source_file"))
@@ -483,7 +483,7 @@ def unplayed_tracks(spark, tables_dir):
 
 
 def co_listened_track_pairs(spark, tables_dir, k: int = 20, min_shared: int = 2,
-                            max_tracks_per_user: int = MAX_ITEMS_PER_HOLDER):
+                            max_tracks_per_user: int | None = None):
     return co_listened_track_pairs_of(_log(spark, tables_dir), k, min_shared, max_tracks_per_user)
 
 
