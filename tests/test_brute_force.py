@@ -35,23 +35,47 @@ def _walk(obj, prefix, out):
             _walk(value, path, out)
 
 
-@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
-def test_export_schema_report(spark, request, which):
-    folder = request.getfixturevalue(which)
+def _schema_counts(rows):
     counts = defaultdict(int)
-    for r in tables.export_lines(spark, folder).dropDuplicates(["source_file", "line_number"]).collect():
+    for r in rows:
         try:
-            value = json.loads(r.line, object_pairs_hook=_pairs_last, parse_constant=lambda _: None)
+            value = json.loads(r.line, object_pairs_hook=_pairs_last)
         except ValueError:
             continue
-        if not isinstance(value, dict) or any(w in r.line for w in ("NaN", "Infinity")):
+        if not isinstance(value, dict):
             continue
         found = set()
         _walk(value, None, found)
         for item in found:
             counts[item] += 1
-    got = {(r.field_path, r.json_type): r.lines for r in inspection.export_schema_report(spark, folder).collect()}
-    assert got == dict(counts)
+    return dict(counts)
+
+
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_export_schema_report(spark, request, which):
+    folder = request.getfixturevalue(which)
+    lines = tables.export_lines(spark, folder).dropDuplicates(["source_file", "line_number"])
+    got = {(r.field_path, r.json_type): r.lines for r in inspection.export_schema_report_of(lines).collect()}
+    assert got == _schema_counts(lines.collect())
+
+
+def test_export_schema_report_non_finite_numbers(spark):
+    # Made-up lines: bare NaN and Infinity as numbers, and the same words inside
+    # strings, keys and escaped quotes, which must stay as written.
+    lines = [
+        '{"a":NaN,"b":{"c":Infinity,"d":-Infinity},"e":"NaN"}',
+        '{"s":"x \\" NaN \\" Infinity","n":[NaN, 1],"NaN":Infinity}',
+        '{"a":"Infinity","a":NaN}',
+        '{"a":1,"b":{"c":"\\\\","d":NaN}}',
+        '{"I":{"N":null},"x":true}',
+        '[NaN]',
+        '{"a":NaN',
+    ]
+    df = spark.createDataFrame([("f", i + 1, line) for i, line in enumerate(lines)],
+                               "source_file STRING, line_number BIGINT, line STRING")
+    got = {(r.field_path, r.json_type): r.lines for r in inspection.export_schema_report_of(df).collect()}
+    assert got == _schema_counts(df.collect())
+    assert got[("a", "number")] == 3
 
 
 def test_recording_identity_groups(spark, sf_dir):
