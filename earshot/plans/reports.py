@@ -356,16 +356,13 @@ def co_listened_track_pairs_of(log: DataFrame, k: int = 20, min_shared: int = 2,
     """
     listens = dedupe_listens(log.select("listen_id", "user_name", "track_key", "listened_at_ts",
                                         "ingested_at", "source_file"))
-    user_tracks = listens.where(F.col("track_key").isNotNull()).select("user_name", "track_key").distinct()
-    listeners = user_tracks.groupBy("track_key").agg(F.count(F.lit(1)).alias("listeners"))
+    user_tracks = listens.where(F.col("track_key").isNotNull()).select("user_name", "track_key")
     best = top_cooccurring(user_tracks, "user_name", "track_key", k, min_shared, max_tracks_per_user)
-    la = listeners.select(F.col("track_key").alias("item"), F.col("listeners").alias("track_listeners"))
-    lb = listeners.select(F.col("track_key").alias("other"), F.col("listeners").alias("other_listeners"))
-    return (best.join(la, "item").join(lb, "other")
-            .select(F.col("item").alias("track_key"), F.col("other").alias("other_key"),
-                    F.col("shared").cast("bigint").alias("shared_listeners"),
-                    F.col("track_listeners").cast("bigint"), F.col("other_listeners").cast("bigint"),
-                    F.col("rank").cast("int")))
+    return best.select(F.col("item").alias("track_key"), F.col("other").alias("other_key"),
+                       F.col("shared").cast("bigint").alias("shared_listeners"),
+                       F.col("item_holders").cast("bigint").alias("track_listeners"),
+                       F.col("other_holders").cast("bigint").alias("other_listeners"),
+                       F.col("rank").cast("int"))
 
 
 # ---------------------------------------------------------------- jobs over a tables folder
