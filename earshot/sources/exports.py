@@ -122,11 +122,22 @@ def number_lines(spark: SparkSession, files: Iterable[tuple[str, str, int]]) ->
         F.sum(F.octet_length("value") + 1).alias("bytes"), F.max("file_size").alias("file_size"),
         F.max(F.col("n") > 1).alias("has_cr"))
     per_split = per_split.join(F.broadcast(names.drop("file_bytes")), "file_path")
+    # A file holding only a byte-order mark reads as no rows, yet is one line:
+    # it gets a split of its own, so that later files of its source count it.
+    bom_bytes = len(BOM.encode("utf-8"))
+    bom_only = (names.where(F.col("file_bytes") == bom_bytes)
+                .join(per_split.select("file_path"), "file_path", "left_anti")
+                .select("file_path", F.lit(0).cast("bigint").alias("block_start"),
+                        F.lit(0).cast("bigint").alias("rows"), F.lit(None).cast("bigint").alias("min_rid"),
+                        F.lit(1).cast("bigint").alias("lines"), F.lit(bom_bytes).cast("bigint").alias("bytes"),
+                        F.col("file_bytes").alias("file_size"), F.lit(False).alias("has_cr"),
+                        "source_file", "file_order"))
+    per_split = per_split.unionByName(bom_only)
     per_file = Window.partitionBy("file_path")
     per_source = (Window.partitionBy("source_file").orderBy("file_order", "block_start")
                   .rowsBetween(Window.unboundedPreceding, -1))
     stats = per_split.select(
-        "file_path", "block_start", "source_file", "min_rid", "has_cr",
+        "file_path", "block_start", "source_file", "min_rid", "has_cr", "rows",
         F.coalesce(F.sum("lines").over(per_source), F.lit(0)).alias("lines_before"),
         (F.col("block_start") == 0).alias("first_split"),
         # Unaccounted bytes are 3 for a byte-order mark, less 1 when the last line has no LF.
@@ -157,11 +168,9 @@ def number_lines(spark: SparkSession, files: Iterable[tuple[str, str, int]]) ->
                   F.concat(F.lit(BOM), F.col("line"))).otherwise(F.col("line"))
     lines = numbered.select("source_file", (F.col("first_line") + F.col("pos") + 1).cast("bigint").alias("line_number"),
                             line.alias("line"))
-    # A file holding only a byte-order mark reads as no rows, yet is one line.
-    bom_only = (names.where(F.col("file_bytes") == len(BOM.encode("utf-8")))
-                .join(stats.select("file_path"), "file_path", "left_anti")
-                .select("source_file", F.lit(1).cast("bigint").alias("line_number"), F.lit(BOM).alias("line")))
-    return lines.unionByName(bom_only)
+    bom_lines = stats.where(F.col("rows") == 0).select(
+        "source_file", (F.col("lines_before") + 1).cast("bigint").alias("line_number"), F.lit(BOM).alias("line"))
+    return lines.unionByName(bom_lines)
 
 
 def read_export_files(spark: SparkSession, inputs: str | Sequence[str], source_name: str | None = None,

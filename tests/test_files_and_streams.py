@@ -58,6 +58,20 @@ def test_numbering_matches_python(spark, export_folder):
     assert got == expected
 
 
+def test_shared_source_counts_a_bom_only_file(spark, tmp_path):
+    # Made-up files: three parts of one source, the middle one only a byte-order mark.
+    parts = {"a": "x\ny\n", "b": BOM, "c": "z\r\nw"}
+    paths = []
+    for folder, text in parts.items():
+        path = tmp_path / folder / "part.jsonl"
+        path.parent.mkdir()
+        path.write_bytes(text.encode("utf-8"))
+        paths.append(str(path))
+    got = sorted(tuple(r) for r in read_export_files(spark, paths, allow_shared_sources=True).collect())
+    lines = [line for folder in sorted(parts) for line in python_lines(parts[folder].encode("utf-8"))]
+    assert got == [("part.jsonl", i + 1, line) for i, line in enumerate(lines)]
+
+
 def test_round_trip_of_export_lines(spark, small_dir, tmp_path):
     lines = tables.export_lines(spark, small_dir).collect()
     by_source = {}
