@@ -70,6 +70,8 @@ def test_export_schema_report_non_finite_numbers(spark):
         '{"I":{"N":null},"x":true}',
         '[NaN]',
         '{"a":NaN',
+        # Objects nested twelve deep.
+        '{"d":' * 12 + 'NaN' + '}' * 12,
     ]
     df = spark.createDataFrame([("f", i + 1, line) for i, line in enumerate(lines)],
                                "source_file STRING, line_number BIGINT, line STRING")
