@@ -33,7 +33,7 @@ def load_time_literal(load_time: dt.datetime | None = None) -> Column:
     t = load_time or DEFAULT_LOAD_TIME
     if t.tzinfo is None:
         t = t.replace(tzinfo=dt.timezone.utc)
-    micros = int(round((t - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)).total_seconds() * 1_000_000))
+    micros = (t - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
     return F.timestamp_micros(F.lit(micros))
 
 

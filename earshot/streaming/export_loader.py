@@ -6,8 +6,9 @@ counters exactly as a batch load does. Deduplication runs against the whole
 stored history, never against a watermark, so an event re-sent after any delay
 adds nothing. A micro-batch's load time is fixed when it first runs; a batch
 replayed after a restart reuses it, and the load then replaces only its own
-folders, so nothing is lost or stored twice. Staging holds, per source, the
-rows of the newest micro-batch that carried that source.
+folders, so nothing is lost or stored twice. The micro-batches of one stream
+form one delivery: a source split across them is staged whole, and a later
+delivery of the source replaces its staging.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from ..schemas import EXPORT_LINES
 from ..session import scratch_path
-from ..sources.warehouse import Warehouse
-from .state import batch_load_time, stream_source
+from ..sources.warehouse import Warehouse, load_id_of
+from .state import batch_load_time, committed_batches, stream_source
 
 
 class ExportStreamLoader:
@@ -36,11 +37,15 @@ class ExportStreamLoader:
         return self.warehouse.path("stream_load_times")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        load_time = batch_load_time(self.spark, self._times_folder(), batch_id)
+        folder = self._times_folder()
+        load_time = batch_load_time(self.spark, folder, batch_id)
         if self.quarantine_only:
             self.warehouse.append_quarantine(batch, load_time)
         else:
-            self.warehouse.ingest(batch, load_time)
+            # The stream's delivery is named by the load time of its first micro-batch.
+            first = committed_batches(self.spark, folder)[0]
+            delivery = load_id_of(batch_load_time(self.spark, folder, first))
+            self.warehouse.ingest(batch, load_time, delivery=delivery)
 
     def run(self, source: str, max_files_per_trigger: int | None = None, checkpoint: str | None = None) -> None:
         """Process every file now in ``source`` (Parquet export lines), then stop; resumable."""

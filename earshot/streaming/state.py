@@ -38,12 +38,18 @@ def batch_load_time(spark: SparkSession, folder: str, batch_id: int) -> dt.datet
     path = batch_path(folder, batch_id)
     fs, hpath = _fs(spark, path)
     if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")):
-        micros = spark.read.parquet(path).first()["load_micros"]
-        return dt.datetime.fromtimestamp(micros / 1_000_000, dt.timezone.utc)
-    now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    micros = int(now.timestamp()) * 1_000_000
+        return _from_micros(spark.read.parquet(path).first()["load_micros"])
+    # Load times name a load's folders, so each new batch's must be later than every earlier batch's.
+    micros = int(dt.datetime.now(dt.timezone.utc).timestamp() * 1_000_000)
+    earlier = [b for b in committed_batches(spark, folder) if b < batch_id]
+    if earlier:
+        micros = max(micros, spark.read.parquet(batch_path(folder, earlier[-1])).first()["load_micros"] + 1)
     spark.range(1).selectExpr(f"{micros}L AS load_micros").coalesce(1).write.mode("overwrite").parquet(path)
-    return now
+    return _from_micros(micros)
+
+
+def _from_micros(micros: int) -> dt.datetime:
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
 
 def stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:

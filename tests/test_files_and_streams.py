@@ -1,5 +1,6 @@
 """Reading export files with line numbers, and streams that arrive in pieces and restart."""
 
+import datetime as dt
 import os
 import random
 import re
@@ -149,3 +150,37 @@ def test_export_stream_in_pieces(spark, sf_dir):
     batch = load_jobs.ingest_export(spark, sf_dir)
     cols = ["listen_id", "user_name", "listened_at", "listened_at_ts", "track_key", "listen_date"]
     assert _rows(facts.select(*cols)) == _rows(batch.select(*cols))
+
+
+def test_export_stream_stages_split_sources_whole(spark, sf_dir):
+    """Sources split across micro-batches, with lines sent twice, stage as one batch load of all files."""
+    written = tempfile.mkdtemp(prefix="earshot-pieces-")
+    watched = tempfile.mkdtemp(prefix="earshot-watched-")
+    lines = tables.export_lines(spark, sf_dir).dropDuplicates(["source_file", "line_number"])
+    paths = _split_into_files(spark, lines, written, 3, seed=5)
+    _stage_files(paths, watched, 3)
+    loader = export_loader.ExportStreamLoader(load_jobs.new_warehouse(spark, sf_dir))
+    loader.run(watched, max_files_per_trigger=1)
+    assert loader.warehouse.load_summaries().select("load_id").distinct().count() == 3
+    batch = load_jobs.new_warehouse(spark, sf_dir)
+    batch.ingest(spark.read.parquet(watched))
+    assert _rows(loader.warehouse.staging()) == _rows(batch.staging())
+    # A later batch delivery of one source replaces that source's staging.
+    source = lines.where(F.col("source_file").isNotNull()).select(F.min("source_file")).first()[0]
+    again = lines.where(F.col("source_file") == source).orderBy("line_number").limit(3)
+    loader.warehouse.ingest(again, dt.datetime(2100, 1, 1))
+    staged = loader.warehouse.staging()
+    assert _rows(staged.where(F.col("source_file") != source)) == \
+        _rows(batch.staging().where(F.col("source_file") != source))
+    one = load_jobs.new_warehouse(spark, sf_dir)
+    one.ingest(again)
+    assert _rows(staged.where(F.col("source_file") == source)) == _rows(one.staging())
+
+
+def test_micro_batch_load_times_increase_and_replay(spark):
+    """Batches started within one second still get distinct, increasing load times; a replay keeps its time."""
+    from earshot.streaming.state import batch_load_time
+    folder = tempfile.mkdtemp(prefix="earshot-times-")
+    times = [batch_load_time(spark, folder, b) for b in range(4)]
+    assert all(a < b for a, b in zip(times, times[1:]))
+    assert [batch_load_time(spark, folder, b) for b in range(4)] == times
