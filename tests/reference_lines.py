@@ -50,11 +50,16 @@ def classify(line: str):
     return "staged", None, {"value": value, "seconds": seconds}
 
 
+def _compact(v) -> str:
+    """Compact JSON text of a parsed value: no spaces, numbers in their shortest form, strings unescaped where allowed."""
+    return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+
+
 def _text(v):
-    """A field as the loader keeps it; None when the value is not a plain string or null."""
+    """A field as the loader keeps it: strings as decoded, other values as their compact JSON text."""
     if v is None or isinstance(v, str):
         return v
-    raise TypeError("not a plain string")
+    return _compact(v)
 
 
 def _get(obj, *path):
@@ -65,18 +70,25 @@ def _get(obj, *path):
     return obj
 
 
-def keys(fields) -> tuple[str, str]:
-    """(track_key, listen_id) of a staged line; TypeError when a field is not a string or null."""
+def attributes(fields) -> tuple:
+    """recording_msid, artist_msid, release_msid, artist_name, track_name, release_name of a staged line."""
     v = fields["value"]
     meta = v.get("track_metadata")
     top = v.get("recording_msid")
     recording = _text(top) if top is not None else _text(_get(meta, "additional_info", "recording_msid"))
-    parts = [recording, _text(_get(meta, "additional_info", "artist_msid")),
-             _text(_get(meta, "additional_info", "release_msid")), _text(_get(meta, "artist_name")),
-             _text(_get(meta, "track_name")), _text(_get(meta, "release_name"))]
-    track = hashlib.sha256("|".join(p or "" for p in parts).encode("utf-8")).hexdigest()
-    user = _text(v["user_name"])
-    listen = hashlib.sha256(f"{user}|{fields['seconds']}|{track}".encode("utf-8")).hexdigest()
+    return (recording, _text(_get(meta, "additional_info", "artist_msid")),
+            _text(_get(meta, "additional_info", "release_msid")), _text(_get(meta, "artist_name")),
+            _text(_get(meta, "track_name")), _text(_get(meta, "release_name")))
+
+
+def user(fields):
+    return _text(fields["value"]["user_name"])
+
+
+def keys(fields) -> tuple[str, str]:
+    """(track_key, listen_id) of a staged line."""
+    track = hashlib.sha256("|".join(p or "" for p in attributes(fields)).encode("utf-8")).hexdigest()
+    listen = hashlib.sha256(f"{user(fields)}|{fields['seconds']}|{track}".encode("utf-8")).hexdigest()
     return track, listen
 
 

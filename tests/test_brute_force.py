@@ -117,24 +117,16 @@ def _staged_python(spark, folder):
     for r in tables.export_lines(spark, folder).collect():
         status, _, fields = classify(r.line)
         if status == "staged":
-            try:
-                out.append((r.source_file, fields, keys(fields)))
-            except TypeError:
-                pass
+            out.append((r.source_file, fields, keys(fields)))
     return out
 
 
 def test_upsert_track_dimension(spark, sf_dir):
-    from .reference_lines import _get, _text
+    from .reference_lines import attributes
     stored = {r.track_key: list(r)[1:] for r in tables.track_dim(spark, sf_dir).collect()}
     per_source = defaultdict(dict)
     for source, fields, (track, _) in _staged_python(spark, sf_dir):
-        v = fields["value"]
-        meta = v.get("track_metadata")
-        top = v.get("recording_msid")
-        attrs = (_text(top) if top is not None else _text(_get(meta, "additional_info", "recording_msid")),
-                 _text(_get(meta, "additional_info", "artist_msid")), _text(_get(meta, "additional_info", "release_msid")),
-                 _text(_get(meta, "artist_name")), _text(_get(meta, "track_name")), _text(_get(meta, "release_name")))
+        attrs = attributes(fields)
         current = per_source[source].get(track)
         key = tuple((a is not None, (a or "").encode("utf-8")) for a in attrs)
         if current is None or key > current[0]:

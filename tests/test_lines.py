@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from earshot.plans import load_jobs, loading
 from earshot.sources import tables
 
-from .reference_lines import classify, keys
+from .reference_lines import attributes, classify, keys, user
 
 
 def _lines(spark, folder):
@@ -39,11 +39,7 @@ def test_keys_match_python_hashes(spark, request, which):
         if status != "staged":
             assert (r.source_file, r.line_number) not in got
             continue
-        try:
-            expected = keys(fields)
-        except TypeError:
-            continue
-        assert got[(r.source_file, r.line_number)] == expected, r.line[:120]
+        assert got[(r.source_file, r.line_number)] == keys(fields), r.line[:120]
         checked += 1
     assert checked > 0
 
@@ -84,3 +80,29 @@ def test_listened_at_ts_is_utc_wall_time(spark, sf_dir):
     bad = staged.where(F.col("listened_at_ts") != F.timestamp_add("SECOND", F.col("listened_at"),
                                                                    F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")))
     assert bad.count() == 0
+
+
+def test_non_string_fields_keep_compact_json(spark):
+    # Made-up staged lines whose names and ids are numbers, booleans, objects or arrays.
+    lines = [
+        '{"user_name": 42, "listened_at": 1, "track_metadata": {"artist_name": 1.50, "track_name": true}}',
+        '{"user_name": "a", "listened_at": 2, "recording_msid": 7, "track_metadata": {"release_name": false}}',
+        '{"user_name": "a", "listened_at": 3, "track_metadata": {"track_name": {"b": [1, 2.0e3, null], "a": "x"}}}',
+        '{"user_name": "a", "listened_at": 4, "track_metadata": {"artist_name": ["é", "\\u00e9", "q\\"t"]}}',
+        '{"user_name": {"n": 1}, "listened_at": 5, "track_metadata": {"additional_info": {"artist_msid": -0.0}}}',
+        '{"user_name": "a", "listened_at": 6, "recording_msid": null,'
+        ' "track_metadata": {"additional_info": {"recording_msid": [], "release_msid": {}}}}',
+        '{"user_name": "a", "listened_at": 7, "recording_msid": "", "track_metadata": {"track_name": 1E+2}}',
+    ]
+    batch = spark.createDataFrame([("made-up.jsonl", i + 1, line) for i, line in enumerate(lines)],
+                                  "source_file STRING, line_number BIGINT, line STRING")
+    got = {r.listened_at: r for r in loading.staged_listens_of(batch).collect()}
+    assert len(got) == len(lines)
+    for line in lines:
+        status, _, fields = classify(line)
+        assert status == "staged", line
+        r = got[fields["seconds"]]
+        assert (r.recording_msid, r.artist_msid, r.release_msid, r.artist_name, r.track_name, r.release_name) == \
+            attributes(fields), line
+        assert r.user_name == user(fields), line
+        assert (r.track_key, r.listen_id) == keys(fields), line

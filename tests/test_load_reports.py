@@ -9,7 +9,7 @@ from earshot.plans import load_jobs, reports
 from earshot.plans.loading import DEFAULT_LOAD_TIME
 from earshot.sources import tables
 
-from .reference_lines import _get, _text, classify, keys, utc_wall
+from .reference_lines import attributes, classify, keys, user, utc_wall
 
 
 def _staged(spark, folder):
@@ -18,18 +18,10 @@ def _staged(spark, folder):
         status, _, fields = classify(r.line)
         if status != "staged":
             continue
-        try:
-            track, listen = keys(fields)
-        except TypeError:
-            continue
-        v = fields["value"]
-        meta = v.get("track_metadata")
-        top = v.get("recording_msid")
-        attrs = (_text(top) if top is not None else _text(_get(meta, "additional_info", "recording_msid")),
-                 _text(_get(meta, "additional_info", "artist_msid")), _text(_get(meta, "additional_info", "release_msid")),
-                 _text(_get(meta, "artist_name")), _text(_get(meta, "track_name")), _text(_get(meta, "release_name")))
-        rows.append({"source": r.source_file, "user": _text(v["user_name"]), "seconds": fields["seconds"],
-                     "ts": utc_wall(fields["seconds"]), "track": track, "listen": listen, "attrs": attrs})
+        track, listen = keys(fields)
+        rows.append({"source": r.source_file, "user": user(fields), "seconds": fields["seconds"],
+                     "ts": utc_wall(fields["seconds"]), "track": track, "listen": listen,
+                     "attrs": attributes(fields)})
     return rows
 
 
