@@ -28,6 +28,7 @@ class ExportStreamLoader:
     def __init__(self, warehouse: Warehouse, quarantine_only: bool = False):
         self.warehouse = warehouse
         self.quarantine_only = quarantine_only
+        self._delivery: str | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -42,10 +43,12 @@ class ExportStreamLoader:
         if self.quarantine_only:
             self.warehouse.append_quarantine(batch, load_time)
         else:
-            # The stream's delivery is named by the load time of its first micro-batch.
-            first = committed_batches(self.spark, folder)[0]
-            delivery = load_id_of(batch_load_time(self.spark, folder, first))
-            self.warehouse.ingest(batch, load_time, delivery=delivery)
+            # The stream's delivery is named by the load time of its first
+            # micro-batch, looked up once per run.
+            if self._delivery is None:
+                first = committed_batches(self.spark, folder)[0]
+                self._delivery = load_id_of(batch_load_time(self.spark, folder, first))
+            self.warehouse.ingest(batch, load_time, delivery=self._delivery)
 
     def run(self, source: str, max_files_per_trigger: int | None = None, checkpoint: str | None = None) -> None:
         """Process every file now in ``source`` (Parquet export lines), then stop; resumable."""

@@ -29,6 +29,11 @@ def committed_batches(spark: SparkSession, folder: str) -> list[int]:
     return sorted(out)
 
 
+def _committed(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS"))
+
+
 def batch_path(folder: str, batch_id: int) -> str:
     return f"{folder.rstrip('/')}/{BATCH}={batch_id}"
 
@@ -36,14 +41,18 @@ def batch_path(folder: str, batch_id: int) -> str:
 def batch_load_time(spark: SparkSession, folder: str, batch_id: int) -> dt.datetime:
     """The load time of a micro-batch, fixed when it first runs so that a replay reuses it."""
     path = batch_path(folder, batch_id)
-    fs, hpath = _fs(spark, path)
-    if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")):
+    if _committed(spark, path):
         return _from_micros(spark.read.parquet(path).first()["load_micros"])
     # Load times name a load's folders, so each new batch's must be later than every earlier batch's.
+    # Batch ids run in sequence, so the previous id's folder is checked first and
+    # the folder is listed only when that one is missing.
     micros = int(dt.datetime.now(dt.timezone.utc).timestamp() * 1_000_000)
-    earlier = [b for b in committed_batches(spark, folder) if b < batch_id]
-    if earlier:
-        micros = max(micros, spark.read.parquet(batch_path(folder, earlier[-1])).first()["load_micros"] + 1)
+    previous = batch_id - 1
+    if not _committed(spark, batch_path(folder, previous)):
+        earlier = [b for b in committed_batches(spark, folder) if b < batch_id]
+        previous = earlier[-1] if earlier else None
+    if previous is not None and previous >= 0:
+        micros = max(micros, spark.read.parquet(batch_path(folder, previous)).first()["load_micros"] + 1)
     spark.range(1).selectExpr(f"{micros}L AS load_micros").coalesce(1).write.mode("overwrite").parquet(path)
     return _from_micros(micros)
 
