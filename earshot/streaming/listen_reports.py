@@ -29,7 +29,7 @@ from ..plans.reports import (_daily_from_user_days, new_users_from_user_days,
                              rolling_active_users_from_user_days)
 from ..schemas import LISTENS
 from ..session import scratch_path
-from .state import BATCH, batch_path, committed_batches, stream_source
+from .state import BATCH, batch_path, committed_batches, latest_committed_before, stream_source
 
 _WINNER_COLUMNS = ["listen_id", "user_name", "listened_at_ts", "ingested_at", "source_file"]
 # The order that picks the row of a listen id, as in the batch reports; ties
@@ -91,10 +91,10 @@ class ListenReportStream:
 
     def _snapshot_before(self, batch_id: int) -> DataFrame:
         schema = "user_name STRING, listen_date DATE, listens BIGINT"
-        done = [b for b in committed_batches(self.spark, self._folder("user_days")) if b < batch_id]
-        if not done:
+        latest = latest_committed_before(self.spark, self._folder("user_days"), batch_id)
+        if latest is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(batch_path(self._folder("user_days"), done[-1]))
+        return self.spark.read.schema(schema).parquet(batch_path(self._folder("user_days"), latest))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*_WINNER_COLUMNS)

@@ -34,6 +34,18 @@ def _committed(spark: SparkSession, path: str) -> bool:
     return fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS"))
 
 
+def latest_committed_before(spark: SparkSession, folder: str, batch_id: int) -> int | None:
+    """The newest completed batch id below batch_id, or None.
+
+    Batch ids run in sequence, so batch_id - 1 is checked first and the folder
+    is listed only when that one is missing.
+    """
+    if batch_id > 0 and _committed(spark, batch_path(folder, batch_id - 1)):
+        return batch_id - 1
+    earlier = [b for b in committed_batches(spark, folder) if b < batch_id]
+    return earlier[-1] if earlier else None
+
+
 def batch_path(folder: str, batch_id: int) -> str:
     return f"{folder.rstrip('/')}/{BATCH}={batch_id}"
 
@@ -44,14 +56,9 @@ def batch_load_time(spark: SparkSession, folder: str, batch_id: int) -> dt.datet
     if _committed(spark, path):
         return _from_micros(spark.read.parquet(path).first()["load_micros"])
     # Load times name a load's folders, so each new batch's must be later than every earlier batch's.
-    # Batch ids run in sequence, so the previous id's folder is checked first and
-    # the folder is listed only when that one is missing.
     micros = int(dt.datetime.now(dt.timezone.utc).timestamp() * 1_000_000)
-    previous = batch_id - 1
-    if not _committed(spark, batch_path(folder, previous)):
-        earlier = [b for b in committed_batches(spark, folder) if b < batch_id]
-        previous = earlier[-1] if earlier else None
-    if previous is not None and previous >= 0:
+    previous = latest_committed_before(spark, folder, batch_id)
+    if previous is not None:
         micros = max(micros, spark.read.parquet(batch_path(folder, previous)).first()["load_micros"] + 1)
     spark.range(1).selectExpr(f"{micros}L AS load_micros").coalesce(1).write.mode("overwrite").parquet(path)
     return _from_micros(micros)
