@@ -11,7 +11,7 @@ from earshot.plans import load_jobs, loading
 from earshot.plans.checks import check_listen_id_unique_of, check_listen_track_orphans_of
 from earshot.schemas import STORED_LISTEN_COLUMNS
 from earshot.sources import tables
-from earshot.sources.warehouse import STEPS, LoadInterrupted, Warehouse
+from earshot.sources.warehouse import STEPS, LoadInterrupted, Warehouse, load_id_of
 
 # Made-up export files: a duplicate within and across files, corrupt and rejected
 # lines, NULL against empty release name, and a '|' collision between files.
@@ -205,3 +205,19 @@ def test_golden_keys_and_reports(spark):
     daily = {r.date: r.number_active_users for r in reports.daily_active_users_of(log).collect()}
     one_day = {r.date: r.number_active_users for r in reports.rolling_active_users_of(log, 1).collect()}
     assert all(one_day[day] == n for day, n in daily.items())
+
+
+def test_staging_follows_the_delivery_whose_last_load_is_newest(spark):
+    """Loads sharing a delivery add up; a delivery replaces the staging of another that ended before it."""
+    wh = new_warehouse(spark)
+    first, second = batch(spark, "a.jsonl", FILE_A[:4]), batch(spark, "a.jsonl", FILE_A[12:14])
+    wh.ingest(first, T1, delivery=load_id_of(T1))
+    wh.ingest(batch(spark, "a.jsonl", FILE_A[2:3]), T2)
+    # The stream started before the T2 load but its last load is newer, so its rows stand.
+    wh.ingest(second.withColumn("line_number", F.col("line_number") + 12), T3, delivery=load_id_of(T1))
+    staged = sorted((r.user_name, r.listened_at) for r in wh.staging().collect())
+    expected = sorted((r.user_name, r.listened_at) for r in loading.staged_listens_of(first).collect()) + \
+        sorted((r.user_name, r.listened_at) for r in loading.staged_listens_of(second).collect())
+    assert staged == sorted(expected)
+    wh.ingest(batch(spark, "a.jsonl", FILE_A[2:3]), dt.datetime(2026, 7, 18, tzinfo=dt.timezone.utc))
+    assert [(r.user_name, r.listened_at) for r in wh.staging().collect()] == [("ana", 1551398400)]
