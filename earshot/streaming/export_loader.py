@@ -13,6 +13,8 @@ delivery of the source replaces its staging.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,17 +30,25 @@ class ExportStreamLoader:
     def __init__(self, warehouse: Warehouse, quarantine_only: bool = False):
         self.warehouse = warehouse
         self.quarantine_only = quarantine_only
+        self._times: str | None = None
         self._delivery: str | None = None
 
     @property
     def spark(self) -> SparkSession:
         return self.warehouse.spark
 
-    def _times_folder(self) -> str:
-        return self.warehouse.path("stream_load_times")
+    def _times_folder(self, checkpoint: str) -> str:
+        """Load times of a stream's micro-batches, one folder per stream checkpoint.
+
+        Batch ids start again at 0 in a new checkpoint, so keeping the times
+        per checkpoint keeps a second stream from reusing the first one's load
+        times (and so its folders).
+        """
+        tag = hashlib.sha256(checkpoint.rstrip("/").encode("utf-8")).hexdigest()[:16]
+        return self.warehouse.path(f"stream_load_times/checkpoint={tag}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        folder = self._times_folder()
+        folder = self._times
         load_time = batch_load_time(self.spark, folder, batch_id)
         if self.quarantine_only:
             self.warehouse.append_quarantine(batch, load_time)
@@ -58,9 +68,11 @@ class ExportStreamLoader:
             reader = reader.option("pathGlobFilter", only)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        checkpoint = checkpoint or self.warehouse.path("stream_progress")
+        self._times, self._delivery = self._times_folder(checkpoint), None
         query = (reader.parquet(folder).writeStream
                  .foreachBatch(self.process)
-                 .option("checkpointLocation", checkpoint or self.warehouse.path("stream_progress"))
+                 .option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True)
                  .start())
         query.awaitTermination()

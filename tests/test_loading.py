@@ -221,3 +221,23 @@ def test_staging_follows_the_delivery_whose_last_load_is_newest(spark):
     assert staged == sorted(expected)
     wh.ingest(batch(spark, "a.jsonl", FILE_A[2:3]), dt.datetime(2026, 7, 18, tzinfo=dt.timezone.utc))
     assert [(r.user_name, r.listened_at) for r in wh.staging().collect()] == [("ana", 1551398400)]
+
+
+def test_second_stream_on_a_warehouse_keeps_the_first_streams_loads(spark):
+    from earshot.streaming.export_loader import ExportStreamLoader
+    wh = new_warehouse(spark)
+    folders = []
+    for name, lines in [("a.jsonl", FILE_A), ("b.jsonl", FILE_B)]:
+        folder = tempfile.mkdtemp(prefix="earshot-in-")
+        batch(spark, name, lines).coalesce(1).write.mode("overwrite").parquet(f"{folder}/lines")
+        folders.append(f"{folder}/lines")
+    for folder in folders:
+        ExportStreamLoader(wh).run(folder, checkpoint=tempfile.mkdtemp(prefix="earshot-ckpt-"))
+    assert wh.load_summaries().select("load_id").distinct().count() == 2
+    one = new_warehouse(spark)
+    one.ingest(batch(spark, "a.jsonl", FILE_A), T1)
+    one.ingest(batch(spark, "b.jsonl", FILE_B), T2)
+    cols = ["listen_id", "user_name", "listened_at", "track_key", "source_file"]
+    assert sorted(tuple(r) for r in wh.listens().select(*cols).collect()) == \
+        sorted(tuple(r) for r in one.listens().select(*cols).collect())
+    assert sorted(tuple(r) for r in wh.staging().collect()) == sorted(tuple(r) for r in one.staging().collect())
