@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -31,11 +33,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
 
     A cluster names a folder every executor can reach; we only invent one (a
-    fresh temporary folder) when the session has none, as in local trials.
+    fresh temporary folder) when a local session has none. On a cluster a
+    missing setting is an error: executors could not share such a folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.partition("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="earshot-ckpt-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
@@ -46,3 +51,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path below the shared checkpoint folder."""
     root = checkpoint_root(spark)
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def import_on_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package from the folder it has on the driver.
+
+    That covers local sessions started from any folder and clusters that have
+    the package at the same path; other clusters ship it with ``--py-files``.
+    """
+    environment = spark.sparkContext.environment
+    folder = str(Path(__file__).resolve().parent.parent)
+    paths = environment.get("PYTHONPATH", "")
+    if folder not in paths.split(os.pathsep):
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [paths, folder]))
