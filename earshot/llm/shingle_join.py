@@ -98,19 +98,23 @@ def prefix(shingles: np.ndarray, percent: int, common: tuple[np.ndarray, np.ndar
     return shingles[order[:base + need]], need, int(known.sum())
 
 
+def _set_ids(shingles: np.ndarray, at: np.ndarray) -> pa.Array:
+    """A number for each text that depends on its set of shingles alone."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles + np.uint64(1)))])
+    return pa.array(as_long(mixed((sums[at[1:]] - sums[at[:-1]]) ^ np.diff(at).astype(np.uint64))))
+
+
 def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int,
               common: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, end, data, offsets in text_chunks(batch.column("text")):
             shingles, at = shingle_sets(data, offsets, width)
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles + np.uint64(1)))])
-            sizes = np.diff(at)
             found = [prefix(shingles[a:b], percent, common) if b > a else (shingles[:0], 0, 0)
                      for a, b in zip(at[:-1], at[1:])]
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").slice(first, end - first),
-                pa.array(as_long(mixed((sums[at[1:]] - sums[at[:-1]]) ^ sizes.astype(np.uint64)))),
-                pa.array(sizes, pa.int64()),
+                _set_ids(shingles, at),
+                pa.array(np.diff(at), pa.int64()),
                 pa.array([f[1] for f in found], pa.int32()),
                 pa.array([f[2] for f in found], pa.int32()),
                 list_column(as_long(np.concatenate([f[0] for f in found])),
@@ -122,23 +126,44 @@ def _whole_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
     for batch in batches:
         for first, end, data, offsets in text_chunks(batch.column("text")):
             shingles, at = shingle_sets(data, offsets, width)
-            yield pa.RecordBatch.from_arrays([batch.column("set_id").slice(first, end - first),
-                                              list_column(as_long(shingles), at)], ["set_id", "shingles"])
+            yield pa.RecordBatch.from_arrays([_set_ids(shingles, at), list_column(as_long(shingles), at)],
+                                             ["set_id", "shingles"])
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar."""
+def _similar(pairs: DataFrame, members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar. Only the texts of sets in a pair are read again."""
+    pairs = stored(pairs, "shingle-pairs")
+    ends = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
+    wanted = stored(members.select("set_id", "doc_id").join(ends, "set_id"), "shingle-wanted")
+    sets = stored(map_batches(texts.join(wanted.select("doc_id"), "doc_id"), _whole_sets, "set_id long, shingles array<long>", width=width),
+                  "shingle-sets")
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
-    both = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(left, "a").join(right, "b").withColumn("both", both)
-            .where(100 * F.col("both") >= percent * (F.size("x") + F.size("y") - F.col("both"))).select("a", "b"))
+    return stored(pairs.join(left, "a").join(right, "b").withColumn("both", F.size(F.array_intersect("x", "y")))
+                  .where(100 * F.col("both") >= percent * (F.size("x") + F.size("y") - F.col("both")))
+                  .select("a", "b").distinct(), "shingle-links")
 
 
 def _could_match(percent: int, a: str, b: str) -> Column:
     return 100 * F.least(f"{a}.n", f"{b}.n") >= percent * F.greatest(f"{a}.n", f"{b}.n")
 
 
+def _pairs_with_pivots(postings: DataFrame, percent: int) -> DataFrame:
+    """Each set with the pivots of its prefix shingles, if it shares enough of them with one pivot.
+
+    The pivot of a shingle is the set with the fewest rare shingles, so that of
+    many edited copies of a text the least edited one is compared with all others.
+    """
+    pivots = postings.groupBy("shingle").agg(
+        F.min(F.struct((F.col("n") - F.col("common")).alias("rare"), "set_id", "n", "need")).alias("p"))
+    s, p = postings.alias("s"), pivots.select("shingle", "p.*").alias("p")
+    return (s.join(p, F.col("s.shingle") == F.col("p.shingle"))
+            .where((F.col("s.set_id") != F.col("p.set_id")) & _could_match(percent, "s", "p"))
+            .groupBy(F.least("s.set_id", "p.set_id").alias("a"), F.greatest("s.set_id", "p.set_id").alias("b"))
+            .agg(F.count("*").alias("shared"), F.min(F.least("s.need", "p.need")).alias("need"))
+            .where("shared >= need").select("a", "b"))
+
+
 def _pairs_between(postings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs whose sets are in different groups and share enough prefix shingles.
 
@@ -183,25 +208,15 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
     entries = rows.where("n > 0").select("set_id", F.explode("prefix").alias("shingle"))
     shared = (entries.groupBy("shingle").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"))
               .where("a <> b").select("shingle"))
-    marked = common_table(rows.sparkSession, common[0])
-    postings = stored(
-        rows.where("n > 0").select("set_id", "n", "need", "common", F.size("prefix").alias("length"),
-                                   F.explode("prefix").alias("shingle"))
-        .join(shared, "shingle").distinct()
-        .join(marked, "shingle", "left").withColumn("is_common", F.coalesce("is_common", F.lit(False)))
-        .withColumn("ends_common", F.col("length") > F.col("n") - F.col("common")), "shingle-postings")
-
-    members = rows.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    wanted = members.join(postings.select("set_id").distinct(), "set_id")
-    sets = stored(map_batches(texts.join(wanted, "doc_id"), _whole_sets, "set_id long, shingles array<long>",
-                              width=width), "shingle-sets")
-
-    pivots = postings.groupBy("shingle").agg(F.min(F.struct(F.expr("n - common").alias("rare"), "set_id", "n")).alias("p"))
-    starred = (postings.alias("s").join(pivots.select("shingle", "p.*").alias("p"), F.col("s.shingle") == F.col("p.shingle"))
-               .where((F.col("s.set_id") != F.col("p.set_id")) & _could_match(percent, "s", "p"))
-               .select(F.least("s.set_id", "p.set_id").alias("a"), F.greatest("s.set_id", "p.set_id").alias("b")).distinct())
-    links = stored(_similar(starred, sets, percent), "shingle-links")
-    more = _similar(_pairs_between(postings, linked_groups(links), percent), sets, percent)
+    members = stored(rows.groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), *[F.max(c).alias(c) for c in ("n", "need", "common")],
+        F.max(F.size("prefix") > F.col("n") - F.col("common")).alias("ends_common")), "shingle-members")
+    postings = stored(entries.join(shared, "shingle").distinct()
+                      .join(members.drop("doc_id"), "set_id").join(common_table(rows.sparkSession, common[0]), "shingle", "left")
+                      .withColumn("is_common", F.coalesce("is_common", F.lit(False))), "shingle-postings")
+
+    links = _similar(_pairs_with_pivots(postings, percent), members, texts, width, percent)
+    more = _similar(_pairs_between(postings, linked_groups(links), percent), members, texts, width, percent)
     groups = linked_groups(links.unionByName(more))
 
     placed = members.join(groups, F.col("set_id") == F.col("node"), "left").select(
