@@ -29,9 +29,10 @@ from .word_hashes import as_long, list_column, mixed, text_chunks, window_hashes
 
 SHINGLE_WORDS = 4
 PERCENT = 85
-COMMON_SHARE = 0.01
+COMMON_SHARE = 0.001
 MOST_MATCHES = 8
 COUNT_CHUNK_BYTES = 8_000_000
+BROADCAST_IDS = 1_000_000
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -135,7 +136,9 @@ def _similar(pairs: DataFrame, members: DataFrame, texts: DataFrame, width: int,
     pairs = stored(pairs, "shingle-pairs")
     ends = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
     wanted = stored(members.select("set_id", "doc_id").join(ends, "set_id"), "shingle-wanted")
-    sets = stored(map_batches(texts.join(wanted.select("doc_id"), "doc_id"), _whole_sets, "set_id long, shingles array<long>", width=width),
+    # The texts stay where they are while the ids fit in memory, and are shuffled beyond that.
+    ids = wanted.select("doc_id").hint("broadcast" if wanted.count() <= BROADCAST_IDS else "merge")
+    sets = stored(map_batches(texts.join(ids, "doc_id"), _whole_sets, "set_id long, shingles array<long>", width=width),
                   "shingle-sets")
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
@@ -179,13 +182,13 @@ def _pairs_between(postings: DataFrame, groups: DataFrame, percent: int) -> Data
     a, b = placed.where("outside").alias("a"), placed.alias("b")
     met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.group") != F.col("b.group"))
                  & (~F.col("b.outside") | (F.col("a.set_id") < F.col("b.set_id"))) & _could_match(percent, "a", "b"))
-    rare = F.count_if(~F.col("a.is_common"))
     # Common shingles come last in a prefix: once it has one, it holds all rare ones of the set.
-    bound = F.when(F.first("a.ends_common") & F.first("b.ends_common"),
-                   rare + F.least(F.first("a.common"), F.first("b.common"))).otherwise(F.first("a.n"))
+    most_common = F.when(F.col("a.ends_common") & F.col("b.ends_common"), F.least("a.common", "b.common"))
     return (met.groupBy(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
-            .agg(F.count("*").alias("shared"), F.least(F.first("a.need"), F.first("b.need")).alias("need"),
-                 bound.alias("bound"), (F.first("a.n") + F.first("b.n")).alias("sizes"))
+            .agg(F.count("*").alias("shared"), F.count_if(~F.col("a.is_common")).alias("rare"),
+                 F.min(F.least("a.need", "b.need")).alias("need"), F.min(most_common).alias("most_common"),
+                 F.min(F.col("a.n") + F.col("b.n")).alias("sizes"))
+            .withColumn("bound", F.coalesce(F.col("rare") + F.col("most_common"), F.col("sizes") / 2))
             .where(f"shared >= need and 100 * bound >= {percent} * (sizes - bound)").select("a", "b"))
 
 
