@@ -31,7 +31,7 @@ SHINGLE_WORDS = 4
 PERCENT = 85
 COMMON_SHARE = 0.001
 MOST_MATCHES = 8
-COUNT_CHUNK_BYTES = 8_000_000
+COUNTED_AT_ONCE = 1_500_000
 BROADCAST_IDS = 1_000_000
 
 
@@ -57,13 +57,22 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
 
 
 def _count_common(batches: Iterator[pa.RecordBatch], width: int, share: float) -> Iterator[pa.RecordBatch]:
-    """Shingles that at least this share of the texts of one chunk hold, with their number of texts."""
+    """Shingles that at least this share of some thousand texts in a row hold, with their number of texts."""
+    def often(sets: list[np.ndarray], texts: int) -> pa.RecordBatch:
+        shingles, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
+        kept = counts >= max(2.0, share * texts)
+        return pa.RecordBatch.from_arrays([pa.array(as_long(shingles[kept])), pa.array(counts[kept], pa.int64())],
+                                          ["shingle", "n"])
+
+    sets, texts = [], 0
     for batch in batches:
-        for first, end, data, offsets in text_chunks(batch.column("text"), COUNT_CHUNK_BYTES):
-            shingles, counts = np.unique(shingle_sets(data, offsets, width)[0], return_counts=True)
-            often = counts >= max(2.0, share * (end - first))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(as_long(shingles[often])), pa.array(counts[often], pa.int64())], ["shingle", "n"])
+        for first, end, data, offsets in text_chunks(batch.column("text")):
+            sets.append(shingle_sets(data, offsets, width)[0])
+            texts += end - first
+            if sum(map(len, sets)) >= COUNTED_AT_ONCE:
+                yield often(sets, texts)
+                sets, texts = [], 0
+    yield often(sets, texts)
 
 
 def common_shingles(texts: DataFrame, width: int, share: float = COMMON_SHARE) -> tuple[np.ndarray, np.ndarray]:
