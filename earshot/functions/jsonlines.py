@@ -51,11 +51,11 @@ _EVENT_LOOSE = (f"k STRUCT<user_name STRING, listened_at STRING, recording_msid
 # JSON white space, then '{': the value is an object.
 _OBJECT_START = r"^[ \t\n\r]*\{"
 # Only white space (any kind): a blank line.
-_BLANK = r"^\s*$"
+_BLANK = r"(?U)^\s*\z"
 # A JSON string literal, written so that long strings do not recurse deeply.
 _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # A decimal number as text: sign, digits with an optional point, optional exponent.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Non-numeric number spellings the strict grammar does not allow.
 _LENIENT_WORDS = r"INF|\+Inf"
 
@@ -126,10 +126,15 @@ def classify_lines(df: DataFrame, line: str = "line") -> DataFrame:
         F.when(F.col("_is_object"), typed_ok | loose_ok).otherwise(F.coalesce(F.col("_scalar_ok"), F.lit(False)))
         & F.col("_ok_array")
         & ~lenient_word
+        & F.is_valid_utf8(src)
     )
+    # The parser puts quotes around NaN and Infinity where a string is wanted.
+    bare_word = (src.contains("NaN") | src.contains("Infinity")) & F.regexp_replace(
+        src, _STRING_LITERAL, '""').rlike("NaN|Infinity")
 
     def pick(typed_path: str, loose_col: Column) -> Column:
-        return F.when(typed_ok, F.col(typed_path)).when(loose_ok, loose_col)
+        value = F.when(typed_ok, F.col(typed_path)).when(loose_ok, loose_col)
+        return F.when(value.isin('"NaN"', '"Infinity"', '"-Infinity"') & bare_word, F.btrim(value, F.lit('"'))).otherwise(value)
 
     user_name = pick("_typed.k.user_name", F.col("_loose.k.user_name"))
     raw_time = pick("_typed.k.listened_at", F.col("_loose.k.listened_at"))

@@ -341,7 +341,8 @@ def track_first_heard_of(log: DataFrame, track: DataFrame) -> DataFrame:
 
 
 def unplayed_tracks_of(log: DataFrame, track: DataFrame) -> DataFrame:
-    played = log.select("track_key").where(F.col("track_key").isNotNull())
+    # Distinct keys first: the popular tracks' listens never meet in one task.
+    played = log.select("track_key").where(F.col("track_key").isNotNull()).distinct()
     return track.join(played, "track_key", "left_anti")
 
 

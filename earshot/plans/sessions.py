@@ -29,7 +29,7 @@ def user_listening_sessions_of(log: DataFrame, gap_minutes: int = DEFAULT_GAP_MI
     gap = gap_minutes * 60
     listens = timed(dedupe_listens(log.select("listen_id", "user_name", "listened_at_ts", "ingested_at",
                                               "source_file")))
-    seconds = F.unix_seconds(F.to_timestamp(F.col("listened_at_ts")))
+    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("listened_at_ts"))
     rows = listens.select("user_name", seconds.alias("t"), F.floor(seconds / 3600).alias("slice"))
 
     in_slice = Window.partitionBy("user_name", "slice").orderBy("t")

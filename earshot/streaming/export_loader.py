@@ -58,7 +58,7 @@ class ExportStreamLoader:
             if self._delivery is None:
                 first = committed_batches(self.spark, folder)[0]
                 self._delivery = load_id_of(batch_load_time(self.spark, folder, first))
-            self.warehouse.ingest(batch, load_time, delivery=self._delivery)
+            self.warehouse.ingest(batch, load_time, delivery=self._delivery, key=f"{folder}/{batch_id}")
 
     def run(self, source: str, max_files_per_trigger: int | None = None, checkpoint: str | None = None) -> None:
         """Process every file now in ``source`` (Parquet export lines), then stop; resumable."""

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from earshot.functions.jsonlines import classify_lines
 from earshot.plans import load_jobs, loading
 from earshot.sources import tables
 
@@ -106,3 +107,16 @@ def test_non_string_fields_keep_compact_json(spark):
             attributes(fields), line
         assert r.user_name == user(fields), line
         assert (r.track_key, r.listen_id) == keys(fields), line
+
+
+def test_unicode_blanks_trailing_line_feeds_nan_and_bad_bytes(spark):
+    # Made-up lines: each breaks one rule that ASCII-only or lenient matching would miss.
+    lines = spark.createDataFrame([(1, " 　"), (2, '{"user_name":"a","listened_at":"12\\n"}'),
+                                   (3, '{"user_name":"a","listened_at":12,"track_metadata":{"artist_name":NaN}}')],
+                                  "n INT, line STRING")
+    bad = spark.sql("SELECT 4 AS n, CAST(unhex(hex('{\"user_name\":\"a') || 'FF' || hex('\",\"listened_at\":12}')) AS STRING) AS line")
+    got = {r.n: (r.status, r.reason, r.artist_name) for r in classify_lines(lines.unionByName(bad)).collect()}
+    assert got[1][:2] == ("corrupt", "blank_line")
+    assert got[2][:2] == ("rejected", "bad_time")
+    assert got[3] == ("staged", None, "NaN")
+    assert got[4][0] == "corrupt"

@@ -101,16 +101,15 @@ def test_one_call_equals_loading_sources_in_name_order(spark):
 def test_recovery_after_each_write_equals_a_clean_load(spark, step):
     a = batch(spark, "a.jsonl", FILE_A).unionByName(batch(spark, "b.jsonl", FILE_B))
     clean = new_warehouse(spark)
-    clean.ingest(a, T1)
+    first = clean.ingest(a, T1)
     broken = new_warehouse(spark)
     with pytest.raises(LoadInterrupted):
         broken.ingest(a, T1, stop_after=step)
     # Every fact written so far has its track.
     assert check_listen_track_orphans_of(broken.listens(), broken.tracks()).count() == 0
-    broken.ingest(a, T1)
-    broken.ingest(a, T1)
+    finished = broken.ingest(a, T1)
     assert state(broken) == state(clean)
-    assert counters(broken.summary(T1)) == counters(clean.summary(T1))
+    assert counters(finished) == counters(first)
 
 
 def test_load_over_stored_tables(spark, sf_dir):
@@ -241,3 +240,32 @@ def test_second_stream_on_a_warehouse_keeps_the_first_streams_loads(spark):
     assert sorted(tuple(r) for r in wh.listens().select(*cols).collect()) == \
         sorted(tuple(r) for r in one.listens().select(*cols).collect())
     assert sorted(tuple(r) for r in wh.staging().collect()) == sorted(tuple(r) for r in one.staging().collect())
+
+
+def test_loads_with_one_load_time_keep_each_other(spark):
+    wh = new_warehouse(spark)
+    wh.ingest(batch(spark, "a.jsonl", FILE_A))
+    facts, corrupt = wh.listens().count(), wh.quarantine().count()
+    wh.ingest(batch(spark, "b.jsonl", FILE_B))
+    assert wh.listens().where("source_file = 'a.jsonl'").count() == facts > 0
+    wh.audit(batch(spark, "a.jsonl", FILE_A), max_errors=1)
+    assert wh.quarantine().count() == corrupt > 1
+
+
+def test_a_load_stamped_earlier_replaces_staging(spark):
+    wh = new_warehouse(spark)
+    wh.ingest(batch(spark, "a.jsonl", FILE_A), T3)
+    wh.ingest(batch(spark, "a.jsonl", FILE_A[2:3]), T1)
+    expected = new_warehouse(spark)
+    expected.ingest(batch(spark, "a.jsonl", FILE_A[2:3]), T1)
+    assert wh.staging().count() == expected.staging().count()
+
+
+def test_restart_stopped_at_any_write_leaves_no_orphans(spark):
+    wh = new_warehouse(spark)
+    lines = batch(spark, "a.jsonl", FILE_A)
+    for step in ("facts", "tracks", "quarantine", "facts"):
+        with pytest.raises(LoadInterrupted):
+            wh.ingest(lines, T1, stop_after=step)
+        assert wh.listens().join(wh.tracks(), "track_key", "left_anti").isEmpty()
+    assert counters(wh.ingest(lines, T1))[0][3] == wh.listens().count()
