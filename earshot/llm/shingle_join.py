@@ -29,7 +29,7 @@ from .word_hashes import as_long, list_column, mixed, text_chunks, window_hashes
 
 SHINGLE_WORDS = 4
 PERCENT = 85
-COMMON_SHARE = 0.001
+COMMON_SHARE = 0.0003
 MOST_MATCHES = 8
 COUNTED_AT_ONCE = 1_500_000
 BROADCAST_IDS = 1_000_000
@@ -189,14 +189,18 @@ def _pairs_between(postings: DataFrame, groups: DataFrame, percent: int) -> Data
                .where("k > 1").select("shingle", F.col("most.group").alias("largest")))
     placed = placed.join(largest, "shingle").withColumn("outside", F.col("group") != F.col("largest"))
     a, b = placed.where("outside").alias("a"), placed.alias("b")
+    # Common shingles come last in a prefix: once it has one, it holds all rare ones of the set. If the common ones
+    # alone cannot make two such sets similar, they must share rare ones, and need not meet through common ones.
+    sizes, most_common = F.col("a.n") + F.col("b.n"), F.least("a.common", "b.common")
+    both_end = F.col("a.ends_common") & F.col("b.ends_common")
+    needs_rare = both_end & ((100 + percent) * most_common < percent * sizes)
     met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.group") != F.col("b.group"))
-                 & (~F.col("b.outside") | (F.col("a.set_id") < F.col("b.set_id"))) & _could_match(percent, "a", "b"))
-    # Common shingles come last in a prefix: once it has one, it holds all rare ones of the set.
-    most_common = F.when(F.col("a.ends_common") & F.col("b.ends_common"), F.least("a.common", "b.common"))
+                 & (~F.col("b.outside") | (F.col("a.set_id") < F.col("b.set_id"))) & _could_match(percent, "a", "b")
+                 & ~(F.col("a.is_common") & needs_rare))
     return (met.groupBy(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
             .agg(F.count("*").alias("shared"), F.count_if(~F.col("a.is_common")).alias("rare"),
-                 F.min(F.least("a.need", "b.need")).alias("need"), F.min(most_common).alias("most_common"),
-                 F.min(F.col("a.n") + F.col("b.n")).alias("sizes"))
+                 F.min(F.when(needs_rare, 1).otherwise(F.least("a.need", "b.need"))).alias("need"),
+                 F.min(F.when(both_end, most_common)).alias("most_common"), F.min(sizes).alias("sizes"))
             .withColumn("bound", F.coalesce(F.col("rare") + F.col("most_common"), F.col("sizes") / 2))
             .where(f"shared >= need and 100 * bound >= {percent} * (sizes - bound)").select("a", "b"))
 
