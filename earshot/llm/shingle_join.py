@@ -29,7 +29,7 @@ from .word_hashes import as_long, list_column, mixed, text_chunks, window_hashes
 
 SHINGLE_WORDS = 4
 PERCENT = 85
-COMMON_SHARE = 0.0003
+COMMON_SHARE = 0.0001
 MOST_MATCHES = 8
 COUNTED_AT_ONCE = 1_500_000
 BROADCAST_IDS = 1_000_000
@@ -160,6 +160,18 @@ def _could_match(percent: int, a: str, b: str) -> Column:
     return 100 * F.least(f"{a}.n", f"{b}.n") >= percent * F.greatest(f"{a}.n", f"{b}.n")
 
 
+def _within_reach(percent: int, a: str, b: str) -> Column:
+    """Whether both sets hold this shingle early enough to count for the pair.
+
+    Two similar sets of known sizes share a known number of shingles. All but
+    `need` of these come after the `need`-th, so that one lies at least as far
+    before the end of either set. Later matches decide nothing.
+    """
+    sizes, need = F.col(f"{a}.n") + F.col(f"{b}.n"), F.least(f"{a}.need", f"{b}.need")
+    rest = F.least(F.col(f"{a}.n") - F.col(f"{a}.place"), F.col(f"{b}.n") - F.col(f"{b}.place"))
+    return percent * sizes <= (100 + percent) * (rest + need - 1)
+
+
 def _pairs_with_pivots(postings: DataFrame, percent: int) -> DataFrame:
     """Each set with the pivots of its prefix shingles, if it shares enough of them with one pivot.
 
@@ -167,10 +179,11 @@ def _pairs_with_pivots(postings: DataFrame, percent: int) -> DataFrame:
     many edited copies of a text the least edited one is compared with all others.
     """
     pivots = postings.groupBy("shingle").agg(
-        F.min(F.struct((F.col("n") - F.col("common")).alias("rare"), "set_id", "n", "need")).alias("p"))
+        F.min(F.struct((F.col("n") - F.col("common")).alias("rare"), "set_id", "n", "need", "place")).alias("p"))
     s, p = postings.alias("s"), pivots.select("shingle", "p.*").alias("p")
     return (s.join(p, F.col("s.shingle") == F.col("p.shingle"))
-            .where((F.col("s.set_id") != F.col("p.set_id")) & _could_match(percent, "s", "p"))
+            .where((F.col("s.set_id") != F.col("p.set_id")) & _could_match(percent, "s", "p")
+                   & _within_reach(percent, "s", "p"))
             .groupBy(F.least("s.set_id", "p.set_id").alias("a"), F.greatest("s.set_id", "p.set_id").alias("b"))
             .agg(F.count("*").alias("shared"), F.min(F.least("s.need", "p.need")).alias("need"))
             .where("shared >= need").select("a", "b"))
@@ -196,7 +209,7 @@ def _pairs_between(postings: DataFrame, groups: DataFrame, percent: int) -> Data
     needs_rare = both_end & ((100 + percent) * most_common < percent * sizes)
     met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.group") != F.col("b.group"))
                  & (~F.col("b.outside") | (F.col("a.set_id") < F.col("b.set_id"))) & _could_match(percent, "a", "b")
-                 & ~(F.col("a.is_common") & needs_rare))
+                 & ~(F.col("a.is_common") & needs_rare) & (both_end | _within_reach(percent, "a", "b")))
     return (met.groupBy(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
             .agg(F.count("*").alias("shared"), F.count_if(~F.col("a.is_common")).alias("rare"),
                  F.min(F.when(needs_rare, 1).otherwise(F.least("a.need", "b.need"))).alias("need"),
@@ -221,7 +234,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
         texts, _prefixes, "doc_id long, set_id long, n long, need int, common int, prefix array<long>",
         width=width, percent=percent, common=common), "shingle-prefixes")
 
-    entries = rows.where("n > 0").select("set_id", F.explode("prefix").alias("shingle"))
+    entries = rows.where("n > 0").select("set_id", F.posexplode("prefix").alias("place", "shingle"))
     shared = (entries.groupBy("shingle").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"))
               .where("a <> b").select("shingle"))
     members = stored(rows.groupBy("set_id").agg(
