@@ -261,9 +261,9 @@ def common_table(spark: SparkSession, shingles: np.ndarray) -> DataFrame:
     return spark.createDataFrame(pa.table({"shingle": as_long(shingles), "is_common": np.ones(len(shingles), bool)}))
 
 
-def one_per_group(docs: DataFrame) -> DataFrame:
+def one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of near duplicates, the smallest doc_id, with all its columns; rows without a doc_id stay."""
-    dropped = near_duplicate_groups(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped_id"))
+    dropped = near_duplicate_groups(docs, width, percent).where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped_id"))
     return docs.join(dropped, F.col("doc_id") == F.col("_dropped_id"), "left_anti")
 
 
