@@ -210,7 +210,8 @@ def _pairs_between(postings: DataFrame, groups: DataFrame, percent: int) -> Data
     met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.group") != F.col("b.group"))
                  & (~F.col("b.outside") | (F.col("a.set_id") < F.col("b.set_id"))) & _could_match(percent, "a", "b")
                  & ~(F.col("a.is_common") & needs_rare) & (both_end | _within_reach(percent, "a", "b")))
-    return (met.groupBy(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
+    # Which of two sets is outside can differ from shingle to shingle; their matches count together.
+    return (met.groupBy(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b"))
             .agg(F.count("*").alias("shared"), F.count_if(~F.col("a.is_common")).alias("rare"),
                  F.min(F.when(needs_rare, 1).otherwise(F.least("a.need", "b.need"))).alias("need"),
                  F.min(F.when(both_end, most_common)).alias("most_common"), F.min(sizes).alias("sizes"))

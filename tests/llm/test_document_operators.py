@@ -75,6 +75,16 @@ def test_near_duplicate_groups(docs, empty):
     assert shingle_join.near_duplicate_groups(empty).count() == 0
 
 
+def test_matches_of_a_pair_count_together_whichever_group_is_larger(spark):
+    # Sets 1 and 2 share two shingles; the larger group is that of set 1 for one of them, and of set 2 for the other.
+    rows = [(shingle, set_id, place, 10, 2, 0, False, False)
+            for place, (shingle, holders) in enumerate([(100, [1, 3, 2]), (200, [1, 4, 2])]) for set_id in holders]
+    postings = spark.createDataFrame(rows, "shingle long, set_id long, place int, n long, need int, common int, "
+                                           "ends_common boolean, is_common boolean")
+    groups = spark.createDataFrame([(1, 1), (3, 1), (2, 2), (4, 2)], "node long, component long")
+    assert [tuple(r) for r in shingle_join._pairs_between(postings, groups, 80).collect()] == [(1, 2)]
+
+
 def test_repeated_passages(docs, empty):
     texts = [words(t) for t in made_up_texts()]
     seen = Counter(tuple(w[i:i + 35]) for w in texts for i in range(len(w) - 34))
