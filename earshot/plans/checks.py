@@ -6,7 +6,9 @@ the warehouse schema; the health report counts them all in one row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.keys import listen_id
@@ -18,6 +20,8 @@ from ..sources.layout import write_by_listen_date
 from .listens import dedupe_listens, with_listen_date
 
 REQUIRED_LISTEN_COLUMNS = ["user_name", "listened_at", "track_key"]
+HEALTH_COUNTS = ["listen_rows", "track_rows", "quarantine_rows", "duplicate_listen_ids", "null_required_listens",
+                 "orphan_listens", "inconsistent_listen_ids", "duplicate_track_keys", "duplicate_quarantine_keys"]
 
 
 def check_listen_id_unique_of(log: DataFrame) -> DataFrame:
@@ -44,38 +48,44 @@ def check_listen_track_orphans_of(log: DataFrame, track: DataFrame) -> DataFrame
         "listen_id", "track_key", "source_file")
 
 
+def _has_required() -> Column:
+    return reduce(Column.__and__, [F.col(c).isNotNull() for c in REQUIRED_LISTEN_COLUMNS])
+
+
+def _expected_id() -> Column:
+    return listen_id("user_name", "listened_at", "track_key")
+
+
 def check_listen_id_consistency_of(log: DataFrame) -> DataFrame:
     """Rows whose listen_id is not the hash of their own user, time and track key."""
-    complete = log.where(F.col("user_name").isNotNull() & F.col("listened_at").isNotNull()
-                         & F.col("track_key").isNotNull())
-    expected = listen_id("user_name", "listened_at", "track_key")
-    return (complete.select("listen_id", expected.alias("expected_listen_id"), "source_file")
+    return (log.where(_has_required()).select("listen_id", _expected_id().alias("expected_listen_id"), "source_file")
             .where(~F.col("listen_id").eqNullSafe(F.col("expected_listen_id"))))
 
 
+def _key_counts(df: DataFrame, keys: list[str], rows: str, repeated: str, **violations: Column) -> DataFrame:
+    """(metric, value) rows from one scan: all rows, keys held by several rows, and rows that meet each condition."""
+    per_key = df.groupBy(*keys).agg(F.count("*").alias(rows), *[F.count_if(c).alias(v) for v, c in violations.items()])
+    totals = per_key.agg(F.count_if(F.col(rows) > 1).alias(repeated), *[F.sum(c).alias(c) for c in (rows, *violations)])
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("metric"), F.col(c).alias("value")) for c in totals.columns])))
+
+
 def warehouse_health_report_of(log: DataFrame, track: DataFrame, quarantine: DataFrame) -> DataFrame:
     """One row of row counts and violation counts.
 
-    Each count is a one-row aggregate; they are stacked as (metric, value)
-    rows and turned into columns by one final aggregate.
+    Each table is scanned once for its own counts, and once more for the
+    orphans; the (metric, value) rows become columns in one final aggregate.
     """
-    counts = [
-        ("listen_rows", log),
-        ("track_rows", track),
-        ("quarantine_rows", quarantine),
-        ("duplicate_listen_ids", check_listen_id_unique_of(log).where(F.col("n_rows") > 1)),
-        ("null_required_listens", check_listen_not_null_of(log)),
-        ("orphan_listens", check_listen_track_orphans_of(log, track)),
-        ("inconsistent_listen_ids", check_listen_id_consistency_of(log)),
-        ("duplicate_track_keys", check_track_key_unique_of(track).where(F.col("n_rows") > 1)),
-        ("duplicate_quarantine_keys", check_quarantine_key_unique_of(quarantine).where(F.col("n_rows") > 1)),
-    ]
-    stacked = None
-    for name, df in counts:
-        row = df.agg(F.lit(name).alias("metric"), F.count(F.lit(1)).cast("bigint").alias("value"))
-        stacked = row if stacked is None else stacked.unionByName(row)
+    stacked = _key_counts(
+        log, ["listen_id"], "listen_rows", "duplicate_listen_ids", null_required_listens=~_has_required(),
+        inconsistent_listen_ids=_has_required() & ~F.col("listen_id").eqNullSafe(_expected_id()))
+    stacked = stacked.unionByName(_key_counts(track, ["track_key"], "track_rows", "duplicate_track_keys"))
+    stacked = stacked.unionByName(
+        _key_counts(quarantine, ["source_file", "line_number"], "quarantine_rows", "duplicate_quarantine_keys"))
+    stacked = stacked.unionByName(check_listen_track_orphans_of(log, track).agg(
+        F.lit("orphan_listens").alias("metric"), F.count("*").alias("value")))
     return stacked.agg(*[F.coalesce(F.max(F.when(F.col("metric") == name, F.col("value"))), F.lit(0))
-                         .cast("bigint").alias(name) for name, _ in counts])
+                         .cast("bigint").alias(name) for name in HEALTH_COUNTS])
 
 
 def dedupe_stored_listens_of(log: DataFrame) -> DataFrame:

@@ -121,7 +121,7 @@ def number_lines(spark: SparkSession, files: Iterable[tuple[str, str, int]]) ->
         F.count(F.lit(1)).alias("rows"), F.min("rid").alias("min_rid"), F.sum("n").alias("lines"),
         F.sum(F.octet_length("value") + 1).alias("bytes"), F.max("file_size").alias("file_size"),
         F.max(F.col("n") > 1).alias("has_cr"))
-    per_split = per_split.join(F.broadcast(names.drop("file_bytes")), "file_path")
+    per_split = per_split.join(names.drop("file_bytes"), "file_path")
     # A file holding only a byte-order mark reads as no rows, yet is one line:
     # it gets a split of its own, so that later files of its source count it.
     bom_bytes = len(BOM.encode("utf-8"))

@@ -36,6 +36,12 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     assert schemas and all("track_key" not in s and "listened_at:" not in s for s in schemas)
 
 
+def test_health_report_reads_the_facts_twice(spark, small_dir):
+    plan = physical(checks.warehouse_health_report(spark, small_dir)).split("Initial Plan")[0]
+    assert plan.count("FileScan parquet") == 5
+    assert sum("listen_log" in scan.split("]")[0] for scan in plan.split("Location: ")[1:]) == 2
+
+
 @pytest.mark.parametrize("job", [reports.daily_active_users, reports.hourly_listening_profile,
                                  reports.late_listen_report, load_jobs.staged_listens, approx.approx_daily_active_users,
                                  sessions.user_listening_sessions, checks.check_listen_id_consistency])
