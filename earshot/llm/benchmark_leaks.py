@@ -4,24 +4,28 @@ Texts are turned into templates: numbers, names (capitalised words) and units
 after numbers become typed placeholders, everything else is lower-cased and
 loses its punctuation. Word windows of the benchmark's templates are looked up
 in the documents' templates. Where one is found, the whole question is laid
-over the document at that place. It counts as a leak if enough of its words
-agree and its slots are consistent: one value in the question always stands for
-one value in the document, and the other way round.
+over the document at that place. Inserted and dropped words shift the rest of a
+question, so runs of its words count at neighbouring places too. It is a leak
+if enough of its words agree and its slots are consistent: one value in the
+question always stands for one value in the document, and the other way round.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from .storage import read, stored
 
 WINDOW = 8
 STRIDE = 4
+RUN = 3
 COVERAGE = 0.6
 BROADCAST_WINDOWS = 1_000_000
 
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
-SLOTS = (NUMBER, UNIT, NAME)
 UNITS = ("mm cm m km in ft yd mi mile miles metres meters feet inches g kg mg lb lbs oz pounds ounces grams ml l litres "
          "liters gallons s sec seconds min minutes h hours days weeks months years dollars euros cents percent mph kph "
          "degrees").split()
@@ -32,72 +36,128 @@ def _words(text: Column) -> Column:
 
 
 def with_templates(df: DataFrame) -> DataFrame:
-    """Add `plain`, the words without punctuation, and `template`, the same words with placeholders."""
+    """Add `plain`, the words in lower case without punctuation, and `template`, the same words with placeholders."""
     plain = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[^\p{L}\p{N}\s.,]+|[.,]+(?!\p{N})|(?<!\p{N})[.,]+", ""))
     template = F.regexp_replace("_plain", r"(?<!\S)\p{Lu}\p{Ll}+(?!\S)", NAME)
     template = F.regexp_replace(template, r"(?<!\S)\p{N}[\p{N}.,]*(?!\S)", NUMBER)
     template = F.regexp_replace(template, rf"(?<={NUMBER}\s)(?:{'|'.join(UNITS)})(?!\S)", UNIT)
     return (df.withColumn("_plain", plain).withColumn("template", _words(F.lower(template)))
-            .withColumn("plain", _words(F.col("_plain"))).drop("_plain"))
+            .withColumn("plain", _words(F.lower("_plain"))).drop("_plain"))
 
 
-def _windows(template: str, stride: int, window: int) -> Column:
-    """Start and hash of every `stride`-th window; an empty array if there are too few words."""
-    starts = F.when(F.size(template) >= window, F.sequence(F.lit(0), F.size(template) - window, F.lit(stride)))
-    return F.coalesce(F.transform(starts, lambda i: F.struct(
-        i.alias("start"), F.xxhash64(F.slice(template, i + 1, window)).alias("hash"))), F.array())
+def _is_slot(word: Column) -> Column:
+    return word.startswith("<")  # other words have no punctuation
 
 
-def _is_slot(word: Column) -> Column:
-    return word.isin(*SLOTS)
+def _windows(length: int, window: int) -> Column:
+    """Start and hash of every window of `length` words; an empty array if there are too few words.
+
+    At least half of `window` must be words rather than slots; other windows have no hash.
+    """
+    def key(i: Column) -> Column:
+        kinds = F.slice("template", i + 1, length)
+        return F.when(F.size(F.filter(kinds, lambda w: ~_is_slot(w))) >= window / 2, F.xxhash64(kinds))
+
+    starts = F.when(F.size("template") >= length, F.sequence(F.lit(0), F.size("template") - length))
+    return F.coalesce(F.transform(starts, lambda i: F.struct(i.alias("start"), key(i).alias("hash"))), F.array())
+
+
+def _runs(template: str) -> Column:
+    """Hashes of every `RUN` consecutive words."""
+    return F.transform(template, lambda _, i: F.xxhash64(F.slice(template, i + 1, RUN)))
+
+
+def _computed(df: DataFrame) -> DataFrame:
+    """The same rows. Later steps read the columns instead of copying their expressions, as a generator stands between."""
+    return df.select(F.inline(F.array(F.struct("*"))))
+
+
+def _agreement(laid: DataFrame) -> DataFrame:
+    """Add `found`: for every word of the question, its slot value or null, and the document's words that agree with it.
+
+    A word agrees in its place (shift 0), or within a run of `RUN` agreeing words at most `slack` words away.
+    """
+    def agrees(i: Column, shift: Column) -> Column:
+        at = i + F.col("lead") + shift
+        in_place = (shift == 0) & ((F.get("template", at) == F.get("item_template", i)) | (F.get("plain", at) == F.get("item_plain", i)))
+        in_run = [(i >= k) & (at >= k) & (i - k <= F.size("item_plain") - RUN) & (at - k <= F.size("plain") - RUN)
+                  & (F.get("runs", at - k) == F.get("item_runs", i - k)) for k in range(RUN)]
+        return F.coalesce(reduce(or_, in_run, in_place), F.lit(False))
+
+    shifts = F.sequence(-F.col("slack"), F.col("slack"))
+    return laid.withColumn("found", F.transform("item_template", lambda kind, i: F.struct(
+        F.when(_is_slot(kind), F.get("item_plain", i)).alias("asked"),
+        F.transform(F.filter(shifts, lambda d: agrees(i, d)), lambda d: F.get("plain", i + F.col("lead") + d)).alias("said"))))
+
+
+def _values(found: Column) -> Column:
+    """For every slot value of the question: the value that most of its places have in the document, how many, and if it is the same."""
+    def best(asked: Column) -> Column:
+        places = F.filter(found, lambda p: p["asked"] == asked)
+        said = F.array_distinct(F.flatten(F.transform(places, lambda p: p["said"])))
+        return F.array_max(F.transform(said, lambda value: F.struct(
+            F.size(F.filter(places, lambda p: F.array_contains(p["said"], value))).alias("places"),
+            (value == asked).alias("same"), value.alias("value"))))
+
+    slots = F.filter(found, lambda p: p["asked"].isNotNull() & (F.size(p["said"]) > 0))
+    return F.transform(F.array_distinct(F.transform(slots, lambda p: p["asked"])), best)
 
 
-def leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, stride: int = STRIDE,
-          coverage: float = COVERAGE) -> DataFrame:
+def leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, coverage: float = COVERAGE) -> DataFrame:
     """Documents that hold a question of the benchmark, verbatim or with other names and numbers.
 
     Returns doc_id, item_id, at (the word, without punctuation-only ones, where
     the question begins in the document), coverage (share of the question's
-    words found in place), changed_slots (distinct values replaced by others)
-    and verbatim. Every question of at least window + stride - 1 words is found
-    if it stands in a document whole. Shorter ones may be missed, and ones below
+    words that agree), changed_slots (distinct values replaced by others) and
+    verbatim. Every question of at least window + STRIDE - 1 words is found if
+    it stands in a document whole. Shorter ones may be missed, and ones below
     `window` words are not looked for. At least half of a window must be words
-    rather than slots. Null and empty texts hold nothing and leak nothing; rows
-    without an id are left out; repeated rows give one result. Either table may
-    be empty.
+    rather than slots. Null and empty texts
+    hold nothing and leak nothing; rows without an id are left out; repeated
+    rows give one result. Either table may be empty.
     """
-    items = with_templates(benchmark.where("item_id is not null").select("item_id", "text").distinct())
-    keys = stored(items.select("item_id", "template", F.explode(_windows("template", 1, window)).alias("w"))
-                  .where(2 * F.size(F.filter(F.slice("template", F.col("w.start") + 1, window), _is_slot)) <= window)
-                  .select("item_id", F.col("w.start").alias("item_start"), F.col("w.hash").alias("hash")), "leak-windows")
+    items = stored(with_templates(benchmark.where("item_id is not null").select("item_id", "text").distinct())
+                   .where(F.size("template") > 0).select("item_id", "plain", "template"), "leak-items")
+    lengths = [window]
+
+    def keys_of(texts: DataFrame, name: str, sizes: Column | None = None) -> DataFrame:
+        """The windows of each length; of the questions, only those of their own length or of `window` words."""
+        windows = [_windows(n, window) if sizes is None else F.when(sizes == n, _windows(n, window)).otherwise(F.array())
+                   for n in lengths]
+        return (texts.select(name, F.explode(F.concat(*windows)).alias("w"))
+                .select(name, F.col("w.start").alias("start"), F.col("w.hash").alias("hash")))
+
+    keys = stored(keys_of(items, "item_id", F.least(F.size("template"), F.lit(window)))
+                  .withColumnRenamed("start", "item_start"), "leak-windows")
     # The documents' windows stay where they are while the benchmark's fit in memory, and are shuffled beyond that.
     keys = keys.hint("broadcast" if keys.count() <= BROADCAST_WINDOWS else "merge")
     texts = docs.where("doc_id is not null").select("doc_id", "text")
-    found = (with_templates(texts).select("doc_id", F.explode(_windows("template", stride, window)).alias("w"))
-             .select("doc_id", F.col("w.start").alias("start"), F.col("w.hash").alias("hash")).join(keys, "hash")
-             .select("doc_id", "item_id", (F.col("start") - F.col("item_start")).alias("at")).distinct())
-    places = stored(found, "leak-places")
+    places = stored(keys_of(with_templates(texts), "doc_id").where(F.col("start") % STRIDE == 0).join(keys, "hash")
+                    .select("doc_id", "item_id", (F.col("start") - F.col("item_start")).alias("at")).distinct(), "leak-places")
 
+    # Of each document, only the words around the place: as many more on both sides as words of the question may be missing.
+    n = F.size("item_template")
+    first = F.greatest(F.col("at") - F.col("slack"), F.lit(0))
+    around = [F.slice(c, first + 1, F.col("at") + n + F.col("slack") - first).alias(c) for c in ("plain", "template")]
     laid = (with_templates(texts.join(places.select("doc_id").distinct(), "doc_id", "left_semi"))
             .join(places, "doc_id")
-            .join(items.select("item_id", F.col("plain").alias("item_plain"), F.col("template").alias("item_template")),
-                  "item_id"))
-    pairs = F.transform(F.sequence(F.lit(0), F.size("item_template") - 1), lambda i: F.struct(
-        F.get("item_template", i).alias("kind"), F.get("item_plain", i).alias("asked"),
-        F.when(i + F.col("at") >= 0, F.get("template", i + F.col("at"))).alias("found_kind"),
-        F.when(i + F.col("at") >= 0, F.get("plain", i + F.col("at"))).alias("found")))
-    agreed = laid.select("doc_id", "item_id", "at", F.size("item_template").alias("n"),
-                         F.filter(pairs, lambda p: p["kind"] == p["found_kind"]).alias("agreed"))
-    slots = F.array_distinct(F.transform(F.filter("agreed", lambda p: _is_slot(p["kind"])),
-                                         lambda p: F.struct(p["asked"].alias("asked"), p["found"].alias("found"))))
-    asked, put = F.size(F.array_distinct("slots.asked")), F.size(F.array_distinct("slots.found"))
-    changed = F.size(F.filter("slots", lambda s: s["asked"] != s["found"]))
-    return (agreed.withColumn("slots", slots).withColumn("coverage", F.size("agreed") / F.col("n"))
-            .where((F.col("coverage") >= coverage) & (F.size("slots") == asked) & (F.size("slots") == put))
-            .withColumn("changed_slots", changed)
-            .groupBy("doc_id", "item_id").agg(F.min(F.struct((-F.col("coverage")).alias("missing"), "changed_slots", "at")).alias("best"))
-            .select("doc_id", "item_id", "best.at", (-F.col("best.missing")).alias("coverage"), "best.changed_slots",
-                    ((F.col("best.missing") == -1) & (F.col("best.changed_slots") == 0)).alias("verbatim")))
+            .join(items.select("item_id", F.col("plain").alias("item_plain"), F.col("template").alias("item_template")), "item_id")
+            .withColumn("slack", F.ceil(n * (1 - coverage)).cast("int"))
+            .select("doc_id", "item_id", "at", "slack", "item_plain", "item_template", (F.col("at") - first).alias("lead"), *around))
+    laid = _computed(_computed(laid).withColumns({"runs": _runs("template"), "item_runs": _runs("item_template")}))
+    values = _computed(_computed(_agreement(laid)).withColumn("values", _values(F.col("found"))))
+    words = F.size(F.filter("found", lambda p: p["asked"].isNull() & (F.size(p["said"]) > 0)))
+    agreed = words + F.aggregate("values", F.lit(0), lambda total, v: total + v["places"])
+    verbatim = (F.col("lead") >= 0) & (F.slice("plain", F.greatest(F.col("lead"), F.lit(0)) + 1, n) == F.col("item_plain"))
+    consistent = ((F.size(F.array_distinct("values.value")) == F.size("values"))
+                  & (agreed == F.size(F.filter("found", lambda p: F.size(p["said"]) > 0))))
+    return (values.select("doc_id", "item_id", "at", consistent.alias("consistent"), (agreed / n).alias("coverage"), verbatim.alias("verbatim"),
+                          F.size(F.filter("values", lambda v: ~v["same"])).alias("changed_slots"))
+            .where((F.col("coverage") >= coverage) & F.col("consistent"))
+            .groupBy("doc_id", "item_id").agg(F.max(F.struct(
+                "verbatim", "coverage", (-F.col("changed_slots")).alias("kept"), (-F.col("at")).alias("before"))).alias("best"))
+            .select("doc_id", "item_id", (-F.col("best.before")).alias("at"), "best.coverage",
+                    (-F.col("best.kept")).alias("changed_slots"), "best.verbatim"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -151,6 +151,23 @@ def test_benchmark_leaks_with_other_names_and_numbers(spark, empty):
     assert benchmark_leaks.leaks(empty, items).count() == 0 == benchmark_leaks.leaks(docs, items.limit(0)).count()
 
 
+def leaked(spark, texts, asked):
+    """doc_id, item_id and the whole row of every leak, ids being places in the lists."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text STRING")
+    items = spark.createDataFrame(list(enumerate(asked)), "item_id LONG, text STRING")
+    return {(r.doc_id, r.item_id): r for r in benchmark_leaks.leaks(docs, items).collect()}
+
+
+def test_leaks_with_inserted_and_dropped_words(spark):
+    rng = random.Random(6)
+    asked = "the baker sells 12 rolls each morning and then Anna carries 5 km of rope along the river to her old house"
+    changed = [asked.replace("then", "then quickly"), asked.replace("Anna", "Mary Ann"), asked.replace("5 km", "5km"),
+               asked.replace(" then", "")]
+    got = leaked(spark, [f"{prose(rng, 20)} {t} {prose(rng, 20)}" for t in changed] + [prose(rng, 60)], [asked])
+    assert set(got) == {(i, 0) for i in range(len(changed))}
+    assert not any(r.verbatim for r in got.values()) and all(r.coverage > 0.85 for r in got.values())
+
+
 def test_license_alignment():
     templates = tuple((n, tuple(license_notices.words(t))) for n, ts in license_notices.NOTICES.items() for t in ts)
     found = license_notices.notices("Some text. Licensed under the Apache License,\nVersion 2.0! And more.", templates, 0.8)
