@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from .storage import read, stored
 
 WINDOW = 8
-STRIDE = 4
 RUN = 3
 COVERAGE = 0.6
 BROADCAST_WINDOWS = 1_000_000
@@ -52,11 +51,12 @@ def _is_slot(word: Column) -> Column:
 def _windows(length: int, window: int) -> Column:
     """Start and hash of every window of `length` words; an empty array if there are too few words.
 
-    At least half of `window` must be words rather than slots; other windows have no hash.
+    Slots may hold any value where at least half of `window` are other words. With fewer, the values are part of the hash.
     """
     def key(i: Column) -> Column:
         kinds = F.slice("template", i + 1, length)
-        return F.when(F.size(F.filter(kinds, lambda w: ~_is_slot(w))) >= window / 2, F.xxhash64(kinds))
+        return F.when(F.size(F.filter(kinds, lambda w: ~_is_slot(w))) >= window / 2, F.xxhash64(kinds)).otherwise(
+            F.xxhash64(F.slice("plain", i + 1, length)))
 
     starts = F.when(F.size("template") >= length, F.sequence(F.lit(0), F.size("template") - length))
     return F.coalesce(F.transform(starts, lambda i: F.struct(i.alias("start"), key(i).alias("hash"))), F.array())
@@ -109,16 +109,19 @@ def leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, coverage:
     Returns doc_id, item_id, at (the word, without punctuation-only ones, where
     the question begins in the document), coverage (share of the question's
     words that agree), changed_slots (distinct values replaced by others) and
-    verbatim. Every question of at least window + STRIDE - 1 words is found if
-    it stands in a document whole. Shorter ones may be missed, and ones below
-    `window` words are not looked for. At least half of a window must be words
-    rather than slots. Null and empty texts
+    verbatim. Every question that stands in a document whole is found, however
+    short: a benchmark item of one word is found in every document with that
+    word. With other names and numbers, a question is found if some `window`
+    consecutive words of it (all, if it is shorter) stand in the document and at
+    least half of `window` are words rather than slots. Null and empty texts
     hold nothing and leak nothing; rows without an id are left out; repeated
     rows give one result. Either table may be empty.
     """
     items = stored(with_templates(benchmark.where("item_id is not null").select("item_id", "text").distinct())
                    .where(F.size("template") > 0).select("item_id", "plain", "template"), "leak-items")
-    lengths = [window]
+    lengths = [r.n for r in items.select(F.least(F.size("template"), F.lit(window)).alias("n")).distinct().collect()]
+    if not lengths:
+        lengths = [window]
 
     def keys_of(texts: DataFrame, name: str, sizes: Column | None = None) -> DataFrame:
         """The windows of each length; of the questions, only those of their own length or of `window` words."""
@@ -132,7 +135,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, coverage:
     # The documents' windows stay where they are while the benchmark's fit in memory, and are shuffled beyond that.
     keys = keys.hint("broadcast" if keys.count() <= BROADCAST_WINDOWS else "merge")
     texts = docs.where("doc_id is not null").select("doc_id", "text")
-    places = stored(keys_of(with_templates(texts), "doc_id").where(F.col("start") % STRIDE == 0).join(keys, "hash")
+    places = stored(keys_of(with_templates(texts), "doc_id").join(keys, "hash")
                     .select("doc_id", "item_id", (F.col("start") - F.col("item_start")).alias("at")).distinct(), "leak-places")
 
     # Of each document, only the words around the place: as many more on both sides as words of the question may be missing.

@@ -168,6 +168,15 @@ def test_leaks_with_inserted_and_dropped_words(spark):
     assert not any(r.verbatim for r in got.values()) and all(r.coverage > 0.85 for r in got.values())
 
 
+def test_short_and_number_heavy_questions_leak_at_every_place(spark):
+    asked = ["who wrote the red book", "who of them wrote the old red book", "who of them wrote the old red book here",
+             "add 3 7 12 5 9 14 2 6 and 8 4 11 13 1"]
+    rng = random.Random(7)
+    texts = [f"{prose(rng, before)} {q} {prose(rng, 9)}" for q in asked for before in range(4)]
+    got = leaked(spark, texts, asked)
+    assert all(got[i, i // 4].verbatim and got[i, i // 4].at == i % 4 for i in range(len(texts)))
+
+
 def test_license_alignment():
     templates = tuple((n, tuple(license_notices.words(t))) for n, ts in license_notices.NOTICES.items() for t in ts)
     found = license_notices.notices("Some text. Licensed under the Apache License,\nVersion 2.0! And more.", templates, 0.8)
