@@ -6,8 +6,8 @@ loses its punctuation. Word windows of the benchmark's templates are looked up
 in the documents' templates. Where one is found, the whole question is laid
 over the document at that place. Inserted and dropped words shift the rest of a
 question, so runs of its words count at neighbouring places too. It is a leak
-if enough of its words agree and its slots are consistent: one value in the
-question always stands for one value in the document, and the other way round.
+if enough of its words agree. A value in the question stands for one value in
+the document; where it is another one, the word disagrees.
 """
 
 from __future__ import annotations
@@ -152,11 +152,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, coverage:
     words = F.size(F.filter("found", lambda p: p["asked"].isNull() & (F.size(p["said"]) > 0)))
     agreed = words + F.aggregate("values", F.lit(0), lambda total, v: total + v["places"])
     verbatim = (F.col("lead") >= 0) & (F.slice("plain", F.greatest(F.col("lead"), F.lit(0)) + 1, n) == F.col("item_plain"))
-    consistent = ((F.size(F.array_distinct("values.value")) == F.size("values"))
-                  & (agreed == F.size(F.filter("found", lambda p: F.size(p["said"]) > 0))))
-    return (values.select("doc_id", "item_id", "at", consistent.alias("consistent"), (agreed / n).alias("coverage"), verbatim.alias("verbatim"),
+    return (values.select("doc_id", "item_id", "at", (agreed / n).alias("coverage"), verbatim.alias("verbatim"),
                           F.size(F.filter("values", lambda v: ~v["same"])).alias("changed_slots"))
-            .where((F.col("coverage") >= coverage) & F.col("consistent"))
+            .where(F.col("coverage") >= coverage)
             .groupBy("doc_id", "item_id").agg(F.max(F.struct(
                 "verbatim", "coverage", (-F.col("changed_slots")).alias("kept"), (-F.col("at")).alias("before"))).alias("best"))
             .select("doc_id", "item_id", (-F.col("best.before")).alias("at"), "best.coverage",

@@ -147,7 +147,8 @@ def test_benchmark_leaks_with_other_names_and_numbers(spark, empty):
                                   (3, prose(rng, 500)), (4, None), (5, mixed)], "doc_id LONG, text STRING")
     items = spark.createDataFrame([(7, asked), (8, None), (9, "too short")], "item_id LONG, text STRING")
     got = {(r.doc_id, r.item_id): r.verbatim for r in benchmark_leaks.leaks(docs, items).collect()}
-    assert got == {(1, 7): True, (2, 7): False}
+    # In document 5, one of the two mentions of a name differs: one word of 21 disagrees.
+    assert got == {(1, 7): True, (2, 7): False, (5, 7): False}
     assert benchmark_leaks.leaks(empty, items).count() == 0 == benchmark_leaks.leaks(docs, items.limit(0)).count()
 
 
@@ -177,6 +178,15 @@ def test_short_and_number_heavy_questions_leak_at_every_place(spark):
     assert all(got[i, i // 4].verbatim and got[i, i // 4].at == i % 4 for i in range(len(texts)))
 
 
+def test_slots_that_do_not_fit_count_as_disagreeing_words(spark):
+    asked = "today Tom has 3 apples and 5 pears in the basket and gives them to his sister"
+    one_value = asked.replace("Tom", "Sam").replace("3", "4").replace("5", "4")
+    names = "Tom met Tom when Tom saw Tom and Tom told Tom that Tom knew Tom"
+    others = "Tom met Ann when Eva saw Ian and Leo told Max that Kim knew Zoe"
+    got = leaked(spark, [one_value, others], [asked, names])
+    assert set(got) == {(0, 0)} and (got[0, 0].coverage, got[0, 0].changed_slots) == (1, 3)
+
+
 def test_license_alignment():
     templates = tuple((n, tuple(license_notices.words(t))) for n, ts in license_notices.NOTICES.items() for t in ts)
     found = license_notices.notices("Some text. Licensed under the Apache License,\nVersion 2.0! And more.", templates, 0.8)
