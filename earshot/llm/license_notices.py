@@ -1,7 +1,8 @@
 """License notices in texts, found by patience alignment with templates.
 
-A template is laid over every place of a text where its rarest word there
-occurs. Words that occur once on both sides are anchors; the longest increasing
+The words of a template that tell its license from others, its name and version,
+must stand in the text exactly. A template is laid over every place of a text
+where the rarest of them occurs. Words that occur once on both sides are anchors; the longest increasing
 run of them is kept, and the gaps between its anchors are aligned in the same
 way. The share of the template's words that find their place is its coverage.
 """
@@ -12,6 +13,8 @@ import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,19 +23,98 @@ from .storage import map_batches, read
 
 COVERAGE = 0.8
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
+_MARKED = re.compile(rf"(\*?)({_WORD.pattern})")
+
+# What the licenses are called after "licensed under the", or as a whole notice.
+NAMES = {
+    "MIT": ("MIT License", "MIT"),
+    "Apache-2.0": ("Apache License Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache License v2.0", "Apache-2.0"),
+    "BSD": ("BSD License",),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License", "BSD-2-Clause"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License", "BSD-3-Clause"),
+    "ISC": ("ISC License", "ISC"),
+    "Zlib": ("zlib License",),
+    "BSL-1.0": ("Boost Software License Version 1.0", "Boost Software License 1.0"),
+    "MPL-1.1": ("Mozilla Public License Version 1.1", "Mozilla Public License 1.1", "MPL 1.1"),
+    "MPL-2.0": ("Mozilla Public License Version 2.0", "Mozilla Public License v 2.0", "Mozilla Public License 2.0", "MPL 2.0"),
+    "EPL-1.0": ("Eclipse Public License v1.0", "Eclipse Public License 1.0", "Eclipse Public License Version 1.0"),
+    "EPL-2.0": ("Eclipse Public License v2.0", "Eclipse Public License 2.0", "Eclipse Public License Version 2.0"),
+    "CC0-1.0": ("CC0 1.0", "Creative Commons Zero v1.0 Universal", "CC0"),
+    **{f"{short}-{v}.0": tuple(f"{name} {said}" for name in (f"GNU {kind}General Public License", f"GNU {short}", short)
+                               for said in (f"version {v}", f"version {v}.0", f"v{v}", f"v{v}.0", f"{v}.0")) + (f"{short}v{v}",)
+       for short, kind, v in (("GPL", "", 2), ("GPL", "", 3), ("LGPL", "Lesser ", 3), ("AGPL", "Affero ", 3))},
+    "LGPL-2.1": tuple(f"{name} {said}" for name in ("GNU Lesser General Public License", "GNU LGPL", "LGPL")
+                      for said in ("version 2.1", "v2.1", "2.1")) + ("LGPLv2.1",),
+    **{f"CC-{kind}-{v}": (f"CC {kind} {v}", f"Creative Commons {name} {v}")
+       for kind, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                          ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                          ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")) for v in ("2.0", "2.5", "3.0", "4.0")},
+}
 
-# Short notices as projects write them, and the grant of the MIT License.
-NOTICES = {
-    "MIT": ("Released under the MIT License",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files, to deal in the Software without restriction"),
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0",),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3",
-                "under the terms of the GNU General Public License as published by the Free Software Foundation, version 3"),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0",),
-    "BSD-3-Clause": ("Redistribution and use in source and binary forms, with or without modification, are permitted",),
+# Grants and headers of the licenses. A star marks words that a text must have exactly, side by side where they are here.
+_FSF = "under the terms of the {} as published by the Free Software Foundation"
+_PERMISSION = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+        "conditions are met Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+        "the following disclaimer in the documentation and/or other materials provided with the distribution ")
+_AS_IS = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS AND ANY EXPRESS OR IMPLIED WARRANTIES"
+GRANTS = {
+    "MIT": ("Permission is hereby granted, free of charge, to any *person obtaining a copy of this software and associated "
+            "documentation files, to *deal in the Software without restriction",),
+    "ISC": (_PERMISSION + ", *provided *that the above copyright notice and this permission notice appear in all copies",),
+    "0BSD": (_PERMISSION + " *THE *SOFTWARE *IS *PROVIDED AS IS",),
+    "BSD-2-Clause": (_BSD + "*THIS *SOFTWARE *IS *PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS",),
+    "BSD-3-Clause": ("*Redistribution and use in source and binary forms, with or without modification, are permitted",
+                     _BSD + "*Neither *the *name of the copyright holder nor the names of its contributors may be used to *endorse "
+                     "or promote products derived from this software without specific prior written permission " + _AS_IS),
+    "Unlicense": ("This is free and *unencumbered software released into the public domain",),
+    **{f"{short}-{v}": tuple(_FSF.format(" ".join(f"*{w}" for w in name.split())) + f"{either} *version *{v.removesuffix('.0')}"
+                             for either in ("", " either"))
+       for short, name, v in (("GPL", "GNU General Public License", "2.0"), ("GPL", "GNU General Public License", "3.0"),
+                              ("LGPL", "GNU Lesser General Public License", "2.1"),
+                              ("LGPL", "GNU Lesser General Public License", "3.0"),
+                              ("AGPL", "GNU Affero General Public License", "3.0"))},
 }
+# Full texts, each with the number of words of its title; name and version are part of the title.
+TITLES = {"GPL-2.0": 6, "GPL-3.0": 6, "LGPL-2.1": 7, "LGPL-3.0": 7, "MPL-2.0": 5, "Apache-2.0": 4, "CC0-1.0": 7}
+
+
+def _marked(text: str) -> str:
+    return " ".join(f"*{w}" for w in words(text))
+
+
+def known_templates() -> dict[str, list[str]]:
+    """Every license with its notices, grants and full text."""
+    found: dict[str, list[str]] = {}
+    for license_id, names in NAMES.items():
+        found[license_id] = [lead + _marked(name) for name in names
+                             for lead in ("Released under the ", "Licensed under ", "Licensed under the ",
+                                          "This work is licensed under the ", "under the terms of the ")]
+        found[license_id] += [_marked(f"SPDX-License-Identifier {license_id}{end}") for end in ("", "-only", "-or-later")]
+    for license_id, texts in GRANTS.items():
+        found.setdefault(license_id, []).extend(texts)
+    for license_id, title in TITLES.items():
+        text = words((Path(__file__).parent / "licenses" / f"{license_id}.txt").read_text(encoding="utf-8"))
+        found[license_id].append(" ".join([f"*{w}" for w in text[:title]] + text[title:]))
+    return found
+
+
+class Template(NamedTuple):
+    license: str
+    words: tuple[str, ...]
+    exact: tuple[int, ...]  # places of the words that a text must have
+
+
+def parsed(templates: Mapping[str, Sequence[str]]) -> tuple[Template, ...]:
+    """Templates from texts in which stars mark the words that must match."""
+    found = []
+    for license_id, texts in templates.items():
+        for text in texts:
+            marked = _MARKED.findall(text.lower())
+            if marked:
+                found.append(Template(license_id, tuple(w for _, w in marked), tuple(i for i, (star, _) in enumerate(marked) if star)))
+    return tuple(found)
 
 
 def words(text: str) -> list[str]:
@@ -75,37 +157,53 @@ def align(a: Sequence[str], b: Sequence[str]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def notices(text: str, templates: Sequence[tuple[str, Sequence[str]]], coverage: float) -> list[tuple[str, float, int, int]]:
+def _has_exact(run: list[tuple[int, int]], exact: Sequence[int]) -> bool:
+    """If all words at the places `exact` are in the run, neighbours side by side."""
+    at = dict(run)
+    return all(i in at for i in exact) and all(at[j] == at[i] + 1 for i, j in zip(exact, exact[1:]) if j == i + 1)
+
+
+def notices(text: str, templates: Sequence[Template], coverage: float) -> list[tuple[str, float, int, int]]:
     """The best place of each license in a text: license, coverage, first word and end word."""
     said = words(text)
     vocabulary = set(said)
-    likely = [(name, t) for name, t in templates if t and len(vocabulary.intersection(t)) >= coverage * len(set(t))]
+    likely = [t for t in templates if all(t.words[i] in vocabulary for i in t.exact)
+              and len(t.words) * coverage <= len(said) and sum(w in vocabulary for w in t.words) >= coverage * len(t.words)]
     if not likely:
         return []
     places = defaultdict(list)
-    wanted = {w for _, t in likely for w in t}
+    wanted = {w for t in likely for w in t.words}
     for i, w in enumerate(said):
         if w in wanted:
             places[w].append(i)
     best: dict[str, tuple] = {}
-    for name, template in likely:
-        rarest = min((w for w in template if w in places), key=lambda w: len(places[w]))
-        reach = len(template) + len(template) // 4 + 2
-        for at in places[rarest]:
-            low = max(0, at - reach)
-            run = align(template, said[low:at + reach])
-            if len(run) >= coverage * len(template):
-                first, end = low + run[0][1], low + run[-1][1] + 1
-                if end - first <= 1.5 * len(template) + 1:
-                    best[name] = max(best.get(name, (0.0,)), (len(run) / len(template), len(run), -first, end))
+    for name, template, exact in likely:
+        n = len(template)
+        by_count = sorted(exact or range(n), key=lambda k: len(places.get(template[k], ())) or len(said))
+        whole_until = 0
+        for k in by_count[:1]:
+            for at in places.get(template[k], ()):
+                if at < whole_until:
+                    continue
+                begin, more = at - k, n // 2 + 1
+                run = [(i, begin + i) for i, w in enumerate(template) if 0 <= begin + i < len(said) and said[begin + i] == w]
+                if len(run) < n:  # not word by word; some may be inserted or missing
+                    low = max(0, begin - more)
+                    aligned = [(i, low + j) for i, j in align(template, said[low:begin + n + more])]
+                    run = max((x for x in (run, aligned) if _has_exact(x, exact)), key=len, default=[])
+                if run and len(run) >= coverage * n:
+                    first, end = run[0][1], run[-1][1] + 1
+                    if end - first <= 1.5 * n + 1:
+                        best[name] = max(best.get(name, (0, 0.0)), (len(run), len(run) / n, -first, end))
+                        whole_until = end if len(run) == n else whole_until
     kept: list[tuple[str, float, int, int]] = []
-    for name, (share, _, first, end) in sorted(best.items(), key=lambda x: (x[1], x[0]), reverse=True):
+    for name, (_, share, first, end) in sorted(best.items(), key=lambda x: (x[1], x[0]), reverse=True):
         if all(end <= k[2] or -first >= k[3] for k in kept):
             kept.append((name, share, -first, end))
     return sorted(kept)
 
 
-def _scan(batches: Iterator[pa.RecordBatch], templates: Sequence[tuple[str, Sequence[str]]],
+def _scan(batches: Iterator[pa.RecordBatch], templates: Sequence[Template],
           coverage: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [(doc_id, *found) for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"))
@@ -116,18 +214,19 @@ def _scan(batches: Iterator[pa.RecordBatch], templates: Sequence[tuple[str, Sequ
             ["doc_id", "license", "coverage", "first_word", "end_word"])
 
 
-def scan(docs: DataFrame, templates: Mapping[str, Sequence[str]] = NOTICES, coverage: float = COVERAGE) -> DataFrame:
+def scan(docs: DataFrame, templates: Mapping[str, Sequence[str]] | None = None, coverage: float = COVERAGE) -> DataFrame:
     """License notices in every text: doc_id, license, coverage, first_word and end_word.
 
+    `templates` has texts by license, `known_templates()` if left out. Words after a star must match exactly.
+
     One row for each document and license of which a template is covered by at
-    least `coverage`, at its best place; of equal places the first. Of notices
-    that overlap, the best covered one counts. Words are compared in lower case without punctuation. Null and empty texts have no
+    least `coverage`, at the place with most of its words; of equal places the
+    first. Of notices that overlap, the one with most words counts. Words are compared in lower case without punctuation. Null and empty texts have no
     notices. Repeated rows are each scanned; an empty table gives an empty result.
     """
-    split = tuple((name, tuple(words(t))) for name, texts in templates.items() for t in texts)
     return map_batches(docs.where("text is not null").select("doc_id", "text"), _scan,
                        "doc_id long, license string, coverage double, first_word long, end_word long",
-                       templates=split, coverage=coverage)
+                       templates=parsed(known_templates() if templates is None else templates), coverage=coverage)
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -188,13 +189,30 @@ def test_slots_that_do_not_fit_count_as_disagreeing_words(spark):
 
 
 def test_license_alignment():
-    templates = tuple((n, tuple(license_notices.words(t))) for n, ts in license_notices.NOTICES.items() for t in ts)
+    templates = license_notices.parsed(license_notices.known_templates())
     found = license_notices.notices("Some text. Licensed under the Apache License,\nVersion 2.0! And more.", templates, 0.8)
     assert [(f[0], f[1]) for f in found] == [("Apache-2.0", 1.0)]
     assert license_notices.notices("a license to sing", templates, 0.8) == []
     assert license_notices.align("a b c d".split(), "x a c b d".split()) in ([(0, 1), (1, 3), (3, 4)], [(0, 1), (2, 2), (3, 4)])
 
 
+def test_licenses_are_told_apart_by_name_and_version():
+    templates = license_notices.parsed(license_notices.known_templates())
+    said = {"Released under the MIT License": "MIT", "Released under the BSD License": "BSD", "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0",
+            "Licensed under CC BY-NC 4.0": "CC-BY-NC-4.0", "Licensed under CC BY 4.0": "CC-BY-4.0",
+            "Licensed under the Mozilla Public License, v. 2.0": "MPL-2.0", "Released under the ISC License": "ISC"}
+    for kind, short in (("", "GPL"), ("Lesser ", "LGPL"), ("Affero ", "AGPL")):
+        said[f"This work is licensed under the GNU {kind}General Public License, version 3"] = f"{short}-3.0"
+        said[f"under the terms of the GNU {kind}General Public License as published by the Free Software Foundation, "
+             "either version 3 of the License"] = f"{short}-3.0"
+    said["This work is licensed under the GNU General Public License, version 2"] = "GPL-2.0"
+    found = {text: [f[0] for f in license_notices.notices(f"Some words. {text}. More words.", templates, 0.8)] for text in said}
+    assert found == {text: [name] for text, name in said.items()}
+    for name in license_notices.TITLES:
+        text = (Path(license_notices.__file__).parent / "licenses" / f"{name}.txt").read_text()
+        assert [(f[0], f[1] > 0.99) for f in license_notices.notices(f"Some words. {text}", templates, 0.8)] == [(name, True)]
+
+
 def test_url_rules_and_model(spark):
     urls = [(i, f"https://{'casino-win' if i % 4 == 0 else 'garden'}{i % 9}.site.org/x/{i}") for i in range(120)]
     urls += [(200, "http://WWW.Example.com/en/1?x"), (201, "http://a.net/es/"), (202, None), (203, "no url"), (204, "http://b.example.com/en/")]
