@@ -2,7 +2,8 @@
 
 The words of a template that tell its license from others, its name and version,
 must stand in the text exactly. A template is laid over every place of a text
-where the rarest of them occurs. Words that occur once on both sides are anchors; the longest increasing
+where the rarest of them occurs. One without such words is laid over the places
+of its rarest words, one more than may be missing. Words that occur once on both sides are anchors; the longest increasing
 run of them is kept, and the gaps between its anchors are aligned in the same
 way. The share of the template's words that find their place is its coverage.
 """
@@ -13,6 +14,7 @@ import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from math import ceil
 from pathlib import Path
 from typing import NamedTuple
 
@@ -179,9 +181,11 @@ def notices(text: str, templates: Sequence[Template], coverage: float) -> list[t
     best: dict[str, tuple] = {}
     for name, template, exact in likely:
         n = len(template)
-        by_count = sorted(exact or range(n), key=lambda k: len(places.get(template[k], ())) or len(said))
-        whole_until = 0
-        for k in by_count[:1]:
+        # Every notice has each exact word. Of others it has one of any that are more than may be missing.
+        tried = 1 if exact else n - ceil(coverage * n) + 1
+        by_count = sorted(exact or range(n), key=lambda k: len(places.get(template[k], ())))
+        for k in by_count[:tried]:
+            whole_until = 0
             for at in places.get(template[k], ()):
                 if at < whole_until:
                     continue

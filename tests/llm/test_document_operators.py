@@ -213,6 +213,14 @@ def test_licenses_are_told_apart_by_name_and_version():
         assert [(f[0], f[1] > 0.99) for f in license_notices.notices(f"Some words. {text}", templates, 0.8)] == [(name, True)]
 
 
+def test_a_notice_may_lack_the_rarest_word_of_its_template():
+    templates = license_notices.parsed({"Apache-2.0": ["Licensed under the Apache License, Version 2.0"]})
+    rng = random.Random(8)
+    notice = "Licensed under the Apache License 2.0"
+    text = f"{prose(rng, 50)} {notice} {prose(rng, 50)} version {prose(rng, 50)} {notice} {prose(rng, 50)}"
+    assert license_notices.notices(text, templates, 0.8) == [("Apache-2.0", 6 / 7, 50, 56)]
+
+
 def test_url_rules_and_model(spark):
     urls = [(i, f"https://{'casino-win' if i % 4 == 0 else 'garden'}{i % 9}.site.org/x/{i}") for i in range(120)]
     urls += [(200, "http://WWW.Example.com/en/1?x"), (201, "http://a.net/es/"), (202, None), (203, "no url"), (204, "http://b.example.com/en/")]
