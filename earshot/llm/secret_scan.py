@@ -1,6 +1,7 @@
 """Credentials in texts, with false alarms removed by a random forest.
 
-Any long run of token characters with a digit is a candidate. A forest trained
+Any long run of token characters with a digit is a candidate, and so is every
+value assigned to a name with a secret word in it. A forest trained
 on labelled findings tells credentials from commit hashes, card and order
 numbers, placeholders and the like by the candidate's shape, by how much of it
 is made of dictionary words, and by the path and the words around it.
@@ -17,7 +18,13 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from .storage import stored
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}"
+# A value of 4 or more characters after, for example, `db_password = "` or `?token=`. Without quotes it ends before punctuation.
+ASSIGNED = (r"(?<=[=:>]\s{0,3}[\"'`]?)(?<=(?i:secret|token|passw|pwd|api.?key|access.?key|auth|credential|private)[\w-]{0,20}"
+            r"[\"'`]?\s{0,3}(?:=>|=|:)\s{0,3}[\"'`]?)(?!(?i:bearer|basic)\s)"
+            r"(?:(?<=[\"'`])[^\s\"'`]{4,}(?=[\"'`])|[^\s\"'`=:>,;&<(){}\[\]][^\s\"'`,;&<>(){}\[\]]{2,}[^\s\"'`,;&<>(){}\[\].:!?])")
+# `=` only pads the end: what stands before `=value` is a name.
+TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}+(?:=++(?![A-Za-z0-9+/_-]))?+(?!=)"
+CANDIDATE = f"(?:{ASSIGNED}|{TOKEN})"
 CONTEXT = 60
 TRAINING_ROWS = 20_000
 SEED = 5
@@ -34,8 +41,10 @@ def candidates(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     rows = (docs.select("doc_id", "path", F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("found"), text.alias("text"))
             .where(F.size("found") > 0).withColumn("gaps", F.split("text", CANDIDATE)))
+    # The candidate before may be the name that this one is assigned to.
+    before = lambda i: F.concat(F.when(i > 0, F.get("found", i - 1)).otherwise(""), F.get("gaps", i))
     around = F.transform("found", lambda c, i: F.struct(
-        i.alias("number"), c.alias("candidate"), F.right(F.get("gaps", i), F.lit(CONTEXT)).alias("before"),
+        i.alias("number"), c.alias("candidate"), F.right(before(i), F.lit(CONTEXT)).alias("before"),
         F.left(F.get("gaps", i + 1), F.lit(CONTEXT)).alias("after")))
     return rows.select("doc_id", "path", F.inline(around))
 

@@ -241,3 +241,15 @@ def test_secrets_are_told_from_hashes(spark):
                                  "doc_id LONG, text STRING")
     assert [r.doc_id for r in secret_scan.scan(docs, labelled).collect()] == [1]
     assert secret_scan.scan(docs, labelled.limit(0)).count() == 2
+
+
+def test_secret_candidates_are_the_values_of_assignments(spark):
+    # Credentials made up for the test.
+    key = "0f3c9a1b7e5d2a4468bc0f3c9a1b7e5d"
+    said = {f"API_KEY={key}": key, f"https://a.org/x?access_token={key}&page=2": key, f"deploy_secret_key_v2={key}": key,
+            'password = "hunter!x"': "hunter!x", "db_password: correcthorse.": "correcthorse", f"see {key[:22]}== here": f"{key[:22]}==",
+            f'token = "{key}"': key}
+    docs = spark.createDataFrame([(i, None, t) for i, t in enumerate(said)], "doc_id LONG, path STRING, text STRING")
+    rows = secret_scan.with_features(secret_scan.candidates(docs)).collect()
+    assert {r.doc_id: r.candidate for r in rows} == dict(enumerate(said.values())) and len(rows) == len(said)
+    assert all(r.assigned == r.secret_before == (r.doc_id != 5) for r in rows)
