@@ -126,19 +126,22 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, seed_words: int = SEED
     lose all their words, whatever the second table says.
 
     Words are compared unchanged. Null and empty texts have no words and lose
-    none. Rows that repeat a doc_id with one text count as copies. Passages of
-    rows without a doc_id count as occurrences, but such rows lose words only
-    as whole copies. Words are compared through 64-bit hashes. An empty table gives empty results.
+    none. Rows that repeat a doc_id with one text count as copies. Rows without
+    a doc_id are treated like others; in keep and the second table, their
+    text_key stands for it. Words are compared through 64-bit hashes. An empty table gives empty results.
     """
     texts = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
              .withColumn("text_key", F.xxhash64("text")))
     rows = stored(map_batches(
         texts, _describe, "doc_id long, text_key long, n_words long, content string, seeds array<long>, places array<long>",
         length=length, seed_words=seed_words), "passage-seeds")
-    classes = rows.groupBy("content").agg(F.count("*").alias("copies"), F.min(F.struct(*KEY)).alias("keep"))
+    # Joins drop null keys.
+    never_null = F.coalesce("doc_id", "text_key")
+    named, texts = rows.withColumn("doc_id", never_null), texts.withColumn("doc_id", never_null)
+    classes = named.groupBy("content").agg(F.count("*").alias("copies"), F.min(F.struct(*KEY)).alias("keep"))
     documents = rows.select("doc_id", "n_words", "content").join(classes, "content")
 
-    seeds = rows.where(F.size("seeds") > 0).select(
+    seeds = named.where(F.size("seeds") > 0).select(
         *KEY, "content", F.explode(F.arrays_zip("seeds", "places")).alias("s")).select(
         *KEY, F.col("s.seeds").alias("seed"), F.col("s.places").alias("place"),
         F.xxhash64("content", "s.places").alias("at"))

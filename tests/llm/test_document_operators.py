@@ -101,6 +101,14 @@ def test_repeated_passages(docs, empty):
     assert repeated_passages.remove_repeats(empty)[0].count() == 0
 
 
+def test_passages_of_texts_without_an_id_are_repeats(spark):
+    rng = random.Random(9)
+    passage, ends = prose(rng, 50), [prose(rng, 20) for _ in range(3)]
+    rows = [(None, f"{passage} {ends[0]}"), (1, f"{passage} {ends[0]}"), (2, f"{passage} {ends[1]}"), (None, ends[2])]
+    _, parts = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id LONG, text STRING"))
+    assert {r.kept_text for r in parts.collect()} == {ends[0], ends[1]}
+
+
 def test_mix_meets_targets_and_repeats_itself(spark, empty):
     rng = random.Random(2)
     rows = [(i, prose(rng, rng.randint(0, 60)) or None, "", "hot" if i % 3 else rng.choice(["a", "b", None]), 0, "", "", "")
