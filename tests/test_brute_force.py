@@ -4,6 +4,7 @@ import json
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from earshot.plans import approx, inspection, load_jobs, reports
 from earshot.sources import tables
@@ -229,3 +230,11 @@ def test_daily_active_users_in_zone(spark, sf_dir, tz):
            for r in reports.daily_active_users_in_zone(spark, sf_dir, tz).collect()}
     assert {d: n for d, (n, _) in got.items()} == {d: len(u) for d, u in days.items()}
     assert all(abs(p - 100.0 * n / len(users)) <= 0.005 + 1e-9 for n, p in got.values())
+
+
+def test_export_schema_report_counts_unreadable_lines(spark, monkeypatch):
+    # Stands for a line beyond the parser's size limit, which is too large for a test.
+    monkeypatch.setattr(inspection, "_parse_valid_json", lambda line: F.when(~line.contains("huge"), F.parse_json(line)))
+    df = spark.createDataFrame([("f", 1, '{"a": 1}'), ("f", 2, '{"a": "huge"}')], "source_file STRING, line_number LONG, line STRING")
+    got = {(r.field_path, r.json_type): r.lines for r in inspection.export_schema_report_of(df).collect()}
+    assert got == {("a", "number"): 1, (None, inspection.UNREADABLE): 1}
