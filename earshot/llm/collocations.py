@@ -32,7 +32,7 @@ MOST_WORDS = 5
 MIN_COUNT = 100
 TOP = 2000
 LEAVES_PER_GROUP = 500_000
-CHUNK = 16_000_000
+PAIRS_AT_ONCE = 3_000_000
 MOST_SLOT_BITS = 28
 NO_LANGUAGE = "und"
 
@@ -76,14 +76,22 @@ def _language_salts(languages: list[str]) -> np.ndarray:
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], _Words]]:
     for batch in batches:
         languages = batch.column("lang").to_pylist()
-        for first, end, data, offsets in text_chunks(batch.column("text"), CHUNK):
+        for first, end, data, offsets in text_chunks(batch.column("text")):
             yield languages[first:end], _Words(data, offsets, _language_salts(languages[first:end]))
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(pairs: list[np.ndarray]) -> pa.RecordBatch:
+        keys, n = np.unique(np.concatenate([np.empty(0, np.uint64), *pairs]), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(as_long(keys)), pa.array(n, pa.int64())], ["pair", "n"])
+
+    pairs: list[np.ndarray] = []
     for _, words in _chunks(batches):
-        keys, n = np.unique(words.pairs()[words.continued[:-1]], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(as_long(keys)), pa.array(n, pa.int64())], ["pair", "n"])
+        pairs.append(words.pairs()[words.continued[:-1]])
+        if sum(map(len, pairs)) >= PAIRS_AT_ONCE:
+            yield counted(pairs)
+            pairs = []
+    yield counted(pairs)
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch], depth: int, slots: np.ndarray | None) -> Iterator[pa.RecordBatch]:
