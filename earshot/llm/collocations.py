@@ -31,8 +31,8 @@ from .word_hashes import as_long, mixed, text_chunks, window_hashes, word_hashes
 MOST_WORDS = 5
 MIN_COUNT = 100
 TOP = 2000
-LEAVES_PER_GROUP = 500_000
-PAIRS_AT_ONCE = 3_000_000
+LEAVES_PER_GROUP = 250_000
+PAIRS_AT_ONCE = 2_000_000
 MOST_SLOT_BITS = 28
 NO_LANGUAGE = "und"
 

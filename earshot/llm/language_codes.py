@@ -46,10 +46,14 @@ def codewords(languages: int) -> np.ndarray:
     return max(codes, key=lambda c: -int((c.astype(int) @ c.T.astype(int) - 2 * bits * np.eye(languages, dtype=int)).max()))
 
 
-def ngram_buckets(data: np.ndarray) -> np.ndarray:
-    """A bucket for the three bytes from each place on; all but letters count as blanks."""
-    x = _LOWER[np.concatenate([data, np.full(2, 0x20, np.uint8)])]
-    code = (x[:-2] << np.uint32(16)) | (x[1:-1] << np.uint32(8)) | x[2:]
+def ngram_buckets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A bucket for the three bytes from each place on; all but letters count as blanks, and blanks follow each text."""
+    first = _LOWER[data]
+    second, third = np.append(first[1:], np.uint32(0x20)), np.append(first[2:], np.full(2, 0x20, np.uint32))[:len(first)]
+    ends = offsets[1:][offsets[1:] > 0]
+    second[ends - 1] = third[ends - 1] = 0x20
+    third[ends[ends > 1] - 2] = 0x20
+    code = (first << np.uint32(16)) | (second << np.uint32(8)) | third
     return (code * np.uint32(0x9E3779B1)) >> np.uint32(32 - BUCKETS.bit_length() + 1)
 
 
@@ -58,7 +62,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         languages = batch.column("lang").to_pylist()
         for first, end, data, offsets in text_chunks(batch.column("text")):
-            buckets = ngram_buckets(data)
+            buckets = ngram_buckets(data, offsets)
             for row in range(first, end):
                 part = buckets[offsets[row - first]:offsets[row - first + 1]]
                 total = totals.setdefault(languages[row], np.zeros(BUCKETS, np.int64))
@@ -108,7 +112,7 @@ def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterato
             known = letters[first:end] & (lengths > 0) & bool(model.languages)
             best, score = np.full(end - first, -1), np.zeros(end - first)
             if known.any():
-                buckets, filled = ngram_buckets(data), np.flatnonzero(lengths)
+                buckets, filled = ngram_buckets(data, offsets), np.flatnonzero(lengths)
                 sums = np.stack([np.add.reduceat(w[buckets], offsets[filled], dtype=np.float64) for w in model.weights])
                 margins = (SHARPNESS * sums / np.sqrt(lengths[filled]))[:, known[filled]]
                 losses = np.log1p(np.exp(-np.clip(model.codes[:, :, None] * margins[None], -30, 30))).sum(axis=1)
