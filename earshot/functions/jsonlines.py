@@ -65,6 +65,7 @@ STATUS_STAGED = "staged"
 
 REASON_BLANK = "blank_line"
 REASON_MALFORMED = "malformed_json"
+REASON_UNDECODABLE = "invalid_utf8"
 REASON_NOT_OBJECT = "not_object"
 REASON_NO_USER = "no_user"
 REASON_NO_TIME = "no_time"
@@ -172,7 +173,8 @@ def classify_lines(df: DataFrame, line: str = "line") -> DataFrame:
         .otherwise(F.lit(STATUS_STAGED))
     )
     reason = (
-        F.when(~F.col("_valid"), F.when(src.rlike(_BLANK), F.lit(REASON_BLANK)).otherwise(F.lit(REASON_MALFORMED)))
+        F.when(~F.col("_valid"), F.when(~F.is_valid_utf8(src), F.lit(REASON_UNDECODABLE))
+               .when(src.rlike(_BLANK), F.lit(REASON_BLANK)).otherwise(F.lit(REASON_MALFORMED)))
         .when(~src.rlike(_OBJECT_START), F.lit(REASON_NOT_OBJECT))
         .when(F.col("user_name").isNull(), F.lit(REASON_NO_USER))
         .when(F.col("_raw_time").isNull(), F.lit(REASON_NO_TIME))

@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import checkpoint_root, scratch_path
+from ..session import scratch_path
 from ..sources import exports, tables
 from ..sources.warehouse import LoadInterrupted, Warehouse
 from . import loading
@@ -66,6 +66,10 @@ def upsert_track_dimension(spark, tables_dir):
     return loading.upsert_track_dimension_of(_staged(spark, tables_dir), tables.track_dim(spark, tables_dir))
 
 
+def upsert_recordings(spark, tables_dir):
+    return loading.upsert_recordings_of(_staged(spark, tables_dir), tables.track_dim(spark, tables_dir))
+
+
 def append_new_listens(spark, tables_dir, load_time: dt.datetime | None = None):
     return _new_rows(spark, tables_dir, load_time)
 
@@ -117,16 +121,22 @@ def load_export_files(spark, inputs, tables_dir, load_time: dt.datetime | None =
     Sources are named by their path relative to the folder. Missing or hidden
     files fail while listing, before anything is read or written.
     """
-    # Line numbers come from row ids of the file scan; the numbered lines are
-    # checkpointed to the shared folder so that a lost executor cannot make
-    # Spark recompute them with a different split of the files.
-    checkpoint_root(spark)
-    batch = exports.read_export_files(spark, inputs, source_name, allow_shared_sources).checkpoint()
     wh = new_warehouse(spark, tables_dir)
-    wh.ingest(batch, load_time)
+    wh.ingest(exports.checkpointed_lines(spark, exports.list_export_files(spark, inputs, source_name, allow_shared_sources)),
+              load_time)
     return wh.listens()
 
 
+def quarantine_undecodable_lines(spark, inputs, tables_dir, load_time: dt.datetime | None = None):
+    """Load export files whose lines may hold bytes that are not UTF-8; those lines, stored before or not.
+
+    They are quarantined, and all other lines are loaded as usual.
+    """
+    batch = exports.checkpointed_lines(spark, exports.list_export_files(spark, inputs))
+    new_warehouse(spark, tables_dir).ingest(batch, load_time)
+    return loading.undecodable_lines_of(batch)
+
+
 def load_summary(spark, tables_dir, load_time: dt.datetime | None = None):
     wh = new_warehouse(spark, tables_dir)
     return wh.ingest(_batch(spark, tables_dir), load_time)
@@ -154,3 +164,9 @@ def recover_failed_load(spark, tables_dir, load_time: dt.datetime | None = None,
     wh.ingest(batch, load_time)
     return wh.listens()
 
+
+def create_warehouse_tables(spark, seed_dir: str | None = None, root: str | None = None):
+    """Set up a warehouse at ``root`` over the tables that ``seed_dir`` already has; what it holds afterwards."""
+    wh = Warehouse(spark, root or scratch_path(spark, "warehouse"), seed_dir)
+    wh.create_tables()
+    return wh.describe_tables()

@@ -14,8 +14,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.jsonlines import STATUS_CORRUPT, STATUS_REJECTED, STATUS_STAGED, classify_lines, with_keys
+from ..functions.jsonlines import (REASON_UNDECODABLE, STATUS_CORRUPT, STATUS_REJECTED, STATUS_STAGED, classify_lines,
+                                   with_keys)
 from ..functions.timefns import utc_date
+from ..operators.merging import fold_sources, greatest_per_key, upsert
 from ..schemas import LISTEN_COLUMNS, TRACK_ATTRIBUTES
 from .listens import dedupe_listens, timed, with_listen_date
 
@@ -67,10 +69,25 @@ def batch_distinct_tracks_of(staged: DataFrame) -> DataFrame:
     return staged.select(*TRACK_COLUMNS).distinct()
 
 
+def line_bytes() -> Column:
+    """All bytes of a line in lowercase hexadecimal."""
+    return F.lower(F.hex(F.col("line").cast("binary")))
+
+
+def undecodable_lines_of(batch: DataFrame) -> DataFrame:
+    """The lines whose bytes are not valid UTF-8, whatever else is wrong with them."""
+    return batch.where(~F.is_valid_utf8("line")).select(
+        "source_file", "line_number", F.lit(REASON_UNDECODABLE).alias("reason"), line_bytes().alias("raw_hex"))
+
+
 def corrupt_rows(classified: DataFrame) -> DataFrame:
-    """Corrupt lines, one per (source_file, line_number), with a fault description."""
+    """Corrupt lines, one per (source_file, line_number), with a fault description.
+
+    A line that is not UTF-8 is no text; its bytes are kept in hexadecimal.
+    """
+    text = F.when(F.col("reason") == REASON_UNDECODABLE, line_bytes()).otherwise(F.col("line"))
     return (classified.where(F.col("status") == STATUS_CORRUPT)
-            .select("source_file", "line_number", F.col("line").alias("raw_json"),
+            .select("source_file", "line_number", text.alias("raw_json"),
                     F.col("reason").alias("error_message"))
             .dropDuplicates(["source_file", "line_number"]))
 
@@ -90,22 +107,8 @@ def append_quarantine_rows(classified: DataFrame, quarantine: DataFrame, load_ti
 
 
 def incoming_tracks(staged: DataFrame) -> DataFrame:
-    """The batch's track attributes as merged source by source, in source order.
-
-    Per source, the greatest distinct tuple of a key wins (attributes compared
-    in table order, NULL lowest). Merging sources one after another leaves,
-    per attribute, the value of the last source whose winner has it non-NULL;
-    that is one aggregate per key, so no source-by-source loop is needed.
-    """
-    per_source = (staged.select("source_file", *TRACK_COLUMNS)
-                  .groupBy("source_file", "track_key")
-                  .agg(F.max(F.struct(*TRACK_ATTRIBUTES)).alias("_t")))
-    last_non_null = [
-        F.max(F.when(F.col(f"_t.{c}").isNotNull(), F.struct(F.col("source_file"), F.col(f"_t.{c}").alias("v"))))
-        .getField("v").alias(c)
-        for c in TRACK_ATTRIBUTES
-    ]
-    return per_source.groupBy("track_key").agg(*last_non_null)
+    """The batch's track attributes as merged source by source, in source order."""
+    return fold_sources(staged, ["track_key"], TRACK_ATTRIBUTES, "source_file")
 
 
 def track_changes(staged: DataFrame, track: DataFrame) -> DataFrame:
@@ -123,10 +126,19 @@ def track_changes(staged: DataFrame, track: DataFrame) -> DataFrame:
 
 def upsert_track_dimension_of(staged: DataFrame, track: DataFrame) -> DataFrame:
     """The whole track table after merging the batch: one row per key."""
-    incoming = incoming_tracks(staged)
-    stored = track.select("track_key", *[F.col(c).alias(f"_s_{c}") for c in TRACK_ATTRIBUTES])
-    merged = incoming.join(stored, "track_key", "full_outer")
-    return merged.select("track_key", *[F.coalesce(F.col(c), F.col(f"_s_{c}")).alias(c) for c in TRACK_ATTRIBUTES])
+    return upsert(track, incoming_tracks(staged), ["track_key"], TRACK_ATTRIBUTES)
+
+
+def upsert_recordings_of(staged: DataFrame, track: DataFrame) -> DataFrame:
+    """A dimension with one row per recording id: that of the stored tracks, merged with the batch.
+
+    A track's key changes when an attribute appears; a recording's does not, so
+    later loads fill in what earlier ones lacked. Rows without an id take no part.
+    """
+    key, attributes = TRACK_ATTRIBUTES[:1], TRACK_ATTRIBUTES[1:]
+    named = F.col(key[0]) != ""
+    return upsert(greatest_per_key(track.where(named), key, attributes),
+                  fold_sources(staged.where(named), key, attributes, "source_file"), key, attributes)
 
 
 def new_fact_rows(staged: DataFrame, stored_ids: DataFrame, load_time: Column) -> DataFrame:

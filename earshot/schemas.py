@@ -39,6 +39,8 @@ TRACK = T.StructType(
     + [T.StructField(c, T.StringType()) for c in TRACK_ATTRIBUTES]
 )
 
+TRACK_VERSIONS = T.StructType([T.StructField("load_seq", T.LongType())] + TRACK.fields)
+
 LISTENS = T.StructType([
     T.StructField("listen_id", T.StringType()),
     T.StructField("user_name", T.StringType()),

@@ -93,6 +93,18 @@ def _decoded_path(encoded: F.Column) -> F.Column:
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
+def _cut_at_cr(text: F.Column) -> F.Column:
+    """The lines of a row that ends in LF: a CR before the LF belongs to the ending, any other ends a line.
+
+    Cutting text would replace bytes that are not UTF-8. So rows with a CR are
+    cut in a one-byte character set, which keeps every byte as it is.
+    """
+    one_byte = "ISO-8859-1"
+    characters = F.regexp_replace(F.decode(text.cast("binary"), one_byte), r"\r\z", "")
+    return F.when(text.contains("\r"), F.transform(
+        F.split(characters, "\r", -1), lambda line: F.encode(line, one_byte).cast("string"))).otherwise(F.array(text))
+
+
 def number_lines(spark: SparkSession, files: Iterable[tuple[str, str, int]]) -> DataFrame:
     """(source_file, line_number, line) of every physical line of the files.
 
@@ -111,11 +123,9 @@ def number_lines(spark: SparkSession, files: Iterable[tuple[str, str, int]]) ->
                    F.col("_metadata.file_size").alias("file_size"),
                    F.col("_metadata.file_block_start").alias("block_start"),
                    F.monotonically_increasing_id().alias("rid")))
-    text = F.when(F.col("value").endswith("\r"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(
-        F.col("value"))
     # The scan is read twice, for the split statistics and for the lines; the
     # row ids agree because both reads cut the files into the same splits.
-    rows = raw.select("*", F.split(text, "\r", -1).alias("parts")).withColumn("n", F.size("parts"))
+    rows = raw.select("*", _cut_at_cr(F.col("value")).alias("parts")).withColumn("n", F.size("parts"))
 
     per_split = rows.groupBy("file_path", "block_start").agg(
         F.count(F.lit(1)).alias("rows"), F.min("rid").alias("min_rid"), F.sum("n").alias("lines"),
@@ -178,3 +188,13 @@ def read_export_files(spark: SparkSession, inputs: str | Sequence[str], source_n
     """Numbered export lines of a folder or a list of files, with the export_lines schema."""
     files = list_export_files(spark, inputs, source_name, allow_shared_sources)
     return number_lines(spark, files).select(*EXPORT_LINES.fieldNames())
+
+
+def checkpointed_lines(spark: SparkSession, files: Iterable[tuple[str, str, int]]) -> DataFrame:
+    """Numbered export lines, kept in the shared checkpoint folder for a load.
+
+    Line numbers come from row ids of the file scan, so a lost executor must not
+    make Spark read the files again, split in another way.
+    """
+    checkpoint_root(spark)
+    return number_lines(spark, files).select(*EXPORT_LINES.fieldNames()).checkpoint()

@@ -14,12 +14,16 @@ EXPORT_LINES = "export_lines"
 LISTEN_LOG = "listen_log"
 TRACK_DIM = "track_dim"
 QUARANTINE_LOG = "quarantine_log"
+TRACK_VERSIONS = "track_versions"
+EARLIER_LINES = "earlier_lines"
 
 _SCHEMAS = {
     EXPORT_LINES: schemas.EXPORT_LINES,
     LISTEN_LOG: schemas.LISTENS,
     TRACK_DIM: schemas.TRACK,
     QUARANTINE_LOG: schemas.QUARANTINE,
+    TRACK_VERSIONS: schemas.TRACK_VERSIONS,
+    EARLIER_LINES: schemas.EXPORT_LINES,
 }
 
 
@@ -45,3 +49,13 @@ def track_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, QUARANTINE_LOG)
+
+
+def track_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The track rows that each load wrote."""
+    return read_table(spark, tables_dir, TRACK_VERSIONS)
+
+
+def earlier_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of sources as they were delivered before."""
+    return read_table(spark, tables_dir, EARLIER_LINES)

@@ -9,6 +9,10 @@ replayed after a restart reuses it, and the load then replaces only its own
 folders, so nothing is lost or stored twice. The micro-batches of one stream
 form one delivery: a source split across them is staged whole, and a later
 delivery of the source replaces its staging.
+
+Lines arrive as rows of Parquet files, or as raw JSON-lines files. Of raw files,
+the stream follows only which ones arrive; each micro-batch then reads its
+files whole, so their lines are numbered alike whatever arrives with them.
 """
 
 from __future__ import annotations
@@ -20,8 +24,11 @@ from pyspark.sql import functions as F
 
 from ..schemas import EXPORT_LINES
 from ..session import scratch_path
+from ..sources.exports import checkpointed_lines
 from ..sources.warehouse import Warehouse, load_id_of
-from .state import batch_load_time, committed_batches, stream_source
+from .state import batch_load_time, committed_batches, qualified_path, stream_source
+
+_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 class ExportStreamLoader:
@@ -68,10 +75,35 @@ class ExportStreamLoader:
             reader = reader.option("pathGlobFilter", only)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        checkpoint = checkpoint or self.warehouse.path("stream_progress")
+        self._run(reader.parquet(folder), self.process, checkpoint or self.warehouse.path("stream_progress"))
+
+    def run_files(self, folder: str, max_files_per_trigger: int | None = None, checkpoint: str | None = None) -> None:
+        """Load every raw export file now below ``folder`` that is not loaded yet, then stop; resumable.
+
+        A file must be complete when it appears there, so write it elsewhere and
+        move it. Its source is named by its path below the folder. Files with a
+        name that starts with '_' or '.' are left alone, and so is a file that
+        changes after it was loaded: deliver it under a new folder, or load it
+        as a batch. A file counts as new however old it is.
+        """
+        root = qualified_path(self.spark, folder)
+        reader = (self.spark.readStream.format("binaryFile").schema(_FILES).option("recursiveFileLookup", "true")
+                  .option("maxFileAge", "36500d"))
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+
+        def load(arrived: DataFrame, batch_id: int) -> None:
+            files = sorted((r.path, r.path[len(root) + 1:], r.length) for r in arrived.collect())
+            if files:
+                self.process(checkpointed_lines(self.spark, files), batch_id)
+
+        # Only the names and sizes of the files are read here, never their content.
+        self._run(reader.load(folder).select("path", "length"), load, checkpoint or self.warehouse.path("file_stream_progress"))
+
+    def _run(self, stream: DataFrame, process, checkpoint: str) -> None:
         self._times, self._delivery = self._times_folder(checkpoint), None
-        query = (reader.parquet(folder).writeStream
-                 .foreachBatch(self.process)
+        query = (stream.writeStream
+                 .foreachBatch(process)
                  .option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True)
                  .start())
@@ -113,3 +145,10 @@ def stream_append_quarantine(spark, tables_dir, source: str | None = None, max_f
     loader = _loader(spark, tables_dir, quarantine_only=True)
     loader.run(source or _export_lines_path(tables_dir), max_files_per_trigger)
     return loader.warehouse.added_quarantine()
+
+
+def stream_export_files(spark, folder: str, tables_dir: str, max_files_per_trigger: int | None = None):
+    """The fact table after all raw export files of a folder are loaded as they come."""
+    loader = _loader(spark, tables_dir)
+    loader.run_files(folder, max_files_per_trigger)
+    return loader.warehouse.listens()

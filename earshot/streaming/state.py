@@ -78,3 +78,9 @@ def stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         return hpath.getParent().toString(), hpath.getName()
     return path, None
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """A folder's path as the file listings of Spark write it."""
+    fs, hpath = _fs(spark, path)
+    return fs.makeQualified(hpath).toString().rstrip("/")

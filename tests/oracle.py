@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "earshot", "plans", "sql")
-TABLES = ["export_lines", "listen_log", "track_dim", "quarantine_log"]
+TABLES = ["export_lines", "listen_log", "track_dim", "quarantine_log", "track_versions", "earlier_lines"]
 
 
 def sql_names() -> list[str]:

@@ -9,9 +9,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from earshot import schemas
 from earshot.plans import load_jobs, reports
 from earshot.sources import tables
 from earshot.sources.exports import read_export_files
+from earshot.sources.warehouse import Warehouse
 from earshot.streaming import export_loader, listen_reports
 
 BOM = "﻿"
@@ -88,6 +90,73 @@ def test_round_trip_of_export_lines(spark, small_dir, tmp_path):
     assert got == expected
 
 
+# Made-up lines with bytes that are not UTF-8, alone and beside every kind of line ending.
+BROKEN = (b'{"user_name":"ann\xff","listened_at":1}\n{"user_name":"ann\xfe","listened_at":1}\r\n\xe9\r\n \xe9\r{"user_name":"\xc3\xa9","listened_at":2}\r'
+          b'{"user_name":"bo","listened_at":3}\n\xe9\xe9\r\rcut \xe2\x82\n{"user_name":"cy","listened_at":4}')
+
+
+def test_bytes_that_are_no_text_are_kept_and_quarantined(spark, tmp_path):
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files/broken.jsonl").write_bytes(BROKEN)
+    lines = re.split(rb"\r\n|\r|\n", BROKEN)
+    read = read_export_files(spark, str(tmp_path / "files"))
+    assert sorted((r.line_number, r.h) for r in read.select("line_number", F.lower(F.hex("line")).alias("h")).collect()) == \
+        [(i, line.hex()) for i, line in enumerate(lines, 1)]
+
+    bad = {i: line.hex() for i, line in enumerate(lines, 1) if line.decode("utf-8", "ignore").encode() != line}
+    stored = spark.createDataFrame([("broken.jsonl", 2, "first", False, "earlier", dt.datetime(2026, 1, 1))], schemas.QUARANTINE)
+    stored.write.parquet(str(tmp_path / "seed/quarantine_log.parquet"))
+    wh = Warehouse(spark, str(tmp_path / "wh"), str(tmp_path / "seed"))
+    wh.ingest(read)
+    kept = {r.line_number: (r.raw_json, r.error_message) for r in wh.quarantine().collect()}
+    assert kept == {2: ("first", "earlier"), 8: ("", "blank_line"), **{i: (h, "invalid_utf8") for i, h in bad.items() if i != 2}}
+    assert sorted(r.user_name for r in wh.listens().collect()) == ["bo", "cy", "é"]
+    found = load_jobs.quarantine_undecodable_lines(spark, str(tmp_path / "files"), str(tmp_path / "seed"))
+    assert {r.line_number: r.raw_hex for r in found.collect()} == bad and {r.reason for r in found.collect()} == {"invalid_utf8"}
+
+
+def test_raw_files_arrive_in_pieces_and_the_stream_restarts(spark, sf_dir, tmp_path):
+    waiting, watched = tmp_path / "waiting", tmp_path / "watched dir+1"
+    by_source = {}
+    for r in sorted(tables.export_lines(spark, sf_dir).collect(), key=lambda r: r.line_number):
+        by_source.setdefault(r.source_file, []).append(r.line)
+    names = random.Random(2).sample(sorted(by_source), len(by_source))
+
+    def arrive(some):
+        for name in some:
+            for folder in (waiting, watched):
+                path = folder / name
+                path.parent.mkdir(parents=True, exist_ok=True)
+                path.write_bytes("".join(line + "\n" for line in by_source[name]).encode())
+            os.utime(watched / name, (10 ** 9, 10 ** 9 - 10 ** 6 * names.index(name)))  # older than all that came before
+
+    root = str(tmp_path / "wh")
+
+    def loader():
+        return export_loader.ExportStreamLoader(Warehouse(spark, root, sf_dir))
+
+    arrive(names[:2])
+    loader().run_files(str(watched), max_files_per_trigger=1)
+    arrive(names[2:4])
+    interrupted = loader()
+    ingest = interrupted.warehouse.ingest
+    interrupted.warehouse.ingest = lambda *args, **kwargs: ingest(*args, stop_after="tracks", **kwargs)
+    with pytest.raises(Exception, match="stopped after the tracks write"):
+        interrupted.run_files(str(watched))
+    arrive(names[4:])
+    last = loader()
+    last.run_files(str(watched), max_files_per_trigger=2)
+    last.run_files(str(watched))
+
+    batch = load_jobs.new_warehouse(spark, sf_dir)
+    batch.ingest(read_export_files(spark, str(waiting)))
+    facts = ["listen_id", "user_name", "listened_at", "listened_at_ts", "track_key", "listen_date"]
+    assert _rows(last.warehouse.listens().select(*facts)) == _rows(batch.listens().select(*facts))
+    assert _rows(last.warehouse.staging()) == _rows(batch.staging())
+    assert _rows(last.warehouse.quarantine().drop("ingested_at")) == _rows(batch.quarantine().drop("ingested_at"))
+    assert {r.track_key for r in last.warehouse.tracks().collect()} == {r.track_key for r in batch.tracks().collect()}
+
+
 def _split_into_files(spark, df, folder, pieces, seed):
     """Write df as `pieces` Parquet files in random row order, with some rows repeated in a later file."""
     rng = random.Random(seed)

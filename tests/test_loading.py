@@ -2,13 +2,16 @@
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from earshot.plans import load_jobs, loading
-from earshot.plans.checks import check_listen_id_unique_of, check_listen_track_orphans_of
+from earshot.operators.merging import fold_sources, upsert
+from earshot.plans import load_jobs, loading, repair
+from earshot.plans.checks import (check_listen_id_consistency_of, check_listen_id_unique_of, check_listen_not_null_of,
+                                  check_listen_track_orphans_of)
 from earshot.schemas import STORED_LISTEN_COLUMNS
 from earshot.sources import tables
 from earshot.sources.warehouse import STEPS, LoadInterrupted, Warehouse, load_id_of
@@ -158,14 +161,78 @@ def test_missing_or_hidden_files_fail_before_writing(spark, tmp_path):
         load_jobs.load_export_files(spark, str(tmp_path / "missing.jsonl"), os.devnull)
 
 
-def test_upsert_generic_merge(spark):
+def test_upsert_fills_in_what_was_missing(spark):
+    """The same merge on a recording id and on a key of two columns, against a loop over the sources."""
+    rng = random.Random(5)
+    # Made-up rows: few keys, so that sources meet, and many missing values.
+    rows = [(f"s{rng.randrange(5)}", rng.choice("abcde"), rng.randrange(3), *rng.choices([None, "", "x", "é", "Y"], k=3)) for _ in range(300)]
+    incoming = spark.createDataFrame(rows, "source STRING, id STRING, part INT, u STRING, v STRING, w STRING")
+    for keys, places in ((["id"], [1]), (["id", "part"], [1, 2])):
+        start = {("a", 0)[:len(keys)]: (None, "old", "old"), ("z", 9)[:len(keys)]: ("kept", None, None)}
+        expected = dict(start)
+        for source in sorted({r[0] for r in rows}):
+            greatest = {}
+            for r in rows:
+                if r[0] == source:
+                    key, value = tuple(r[i] for i in places), tuple(((x is not None), (x or "").encode()) for x in r[3:])
+                    greatest[key] = max(greatest.get(key, (value, r[3:])), (value, r[3:]), key=lambda pair: pair[0])
+            for key, (_, new) in greatest.items():
+                expected[key] = tuple(n if n is not None else o for n, o in zip(new, expected.get(key, (None,) * 3)))
+        columns = ["u", "v", "w"]
+        types = ", ".join(["id STRING", "part INT"][:len(keys)] + [f"{c} STRING" for c in columns])
+        stored = spark.createDataFrame([(*k, *v) for k, v in start.items()], types)
+        once = upsert(stored, fold_sources(incoming, keys, columns, "source"), keys, columns)
+        assert {tuple(r[:len(keys)]): tuple(r[len(keys):]) for r in once.collect()} == expected
+        twice = upsert(once, fold_sources(incoming, keys, columns, "source"), keys, columns)
+        assert sorted(map(repr, twice.collect())) == sorted(map(repr, once.collect()))
+
+
+def test_recordings_gain_attributes_instead_of_rows(spark):
     staged = loading.staged_rows(loading.classified_lines(
         batch(spark, "a.jsonl", FILE_A).unionByName(batch(spark, "b.jsonl", FILE_B))))
-    empty_dim = spark.createDataFrame([], "track_key STRING, recording_msid STRING, artist_msid STRING, "
-                                          "release_msid STRING, artist_name STRING, track_name STRING, "
-                                          "release_name STRING")
-    merged = loading.upsert_track_dimension_of(staged, empty_dim)
-    assert merged.count() == merged.select("track_key").distinct().count() == 5
+    columns = "track_key STRING, recording_msid STRING, artist_msid STRING, release_msid STRING, artist_name STRING, track_name STRING, release_name STRING"
+    track = spark.createDataFrame([("k1", "r2", "a2", None, None, "Old", None), ("k2", "r2", "a1", "l9", "Z", "Z", "Z"),
+                                   ("k3", "", "a", "a", "a", "a", "a"), ("k4", None, "a", "a", "a", "a", "a")], columns)
+    got = {tuple(r) for r in loading.upsert_recordings_of(staged, track).collect()}
+    assert got == {("r1", "a1", "l1", "Alder", "One", "First"), ("r2", "a2", None, "Birch", "Two", "")}
+
+
+def test_tables_are_created_once(spark, sf_dir, tmp_path):
+    def files(root):
+        return {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(root) for f in names}
+
+    wh = new_warehouse(spark)
+    assert wh.describe_tables().count() == 0
+    assert sorted(wh.create_tables()) == ["listens", "raw_listens", "stg_listens", "track"]
+    before, described = files(wh.root), wh.describe_tables().collect()
+    assert {r.table_name for r in described} == {"listens", "raw_listens", "stg_listens", "track"} and not any(r.table_rows for r in described)
+    assert ("listens", "listened_at_ts", "TIMESTAMP_NTZ", 0) in {tuple(r) for r in described}
+    assert wh.create_tables() == [] and files(wh.root) == before
+    # A created warehouse loads like one without definitions.
+    assert counters(wh.ingest(batch(spark, "a.jsonl", FILE_A), T1)) == counters(new_warehouse(spark).ingest(batch(spark, "a.jsonl", FILE_A), T1))
+    loaded = {r.table_name: r.table_rows for r in wh.describe_tables().collect()}
+    assert wh.create_tables() == [] and {r.table_name: r.table_rows for r in wh.describe_tables().collect()} == loaded
+
+    tables.listen_log(spark, sf_dir).write.parquet(str(tmp_path / "listen_log.parquet"))
+    half = new_warehouse(spark, str(tmp_path))
+    assert sorted(half.create_tables()) == ["raw_listens", "stg_listens", "track"]
+    assert half.listens().count() == tables.listen_log(spark, sf_dir).count()
+
+
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_repaired_listens_pass_all_checks(spark, request, tmp_path, which):
+    folder = request.getfixturevalue(which)
+    repaired = repair.repair_stored_listens(spark, folder, str(tmp_path))
+    log, track = tables.listen_log(spark, folder), tables.track_dim(spark, folder)
+    for found in (check_listen_id_unique_of(repaired), check_listen_track_orphans_of(repaired, track), check_listen_not_null_of(repaired),
+                  check_listen_id_consistency_of(repaired)):
+        assert found.count() == 0
+    again = repair.mended_listens(repair.with_fault(repaired, track))
+    assert again.exceptAll(repaired).count() == repaired.exceptAll(again).count() == 0
+    aside = spark.read.parquet(str(tmp_path / "set_aside"))
+    keys = {r.track_key for r in track.collect()}
+    assert sorted(r.set_aside_because for r in aside.collect()) == sorted(
+        "no_track" if r.track_key is None else "unknown_track" for r in log.collect() if r.track_key not in keys)
 
 
 def test_golden_keys_and_reports(spark):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from earshot.plans import checks, reports, sessions
+from earshot.plans import checks, repair, reports, sessions, versions
 
 from .oracle import assert_same_rows, read_sql, sql_names
 
@@ -14,7 +14,7 @@ ORDERED = {"top_users", "first_listen_per_user", "top_days_per_user", "daily_act
 
 
 def job(name):
-    for module in (reports, checks, sessions):
+    for module in (reports, checks, repair, sessions, versions):
         if hasattr(module, name):
             return getattr(module, name)
     raise LookupError(name)
