@@ -33,6 +33,7 @@ COMMON_SHARE = 0.0001
 MOST_MATCHES = 8
 COUNTED_AT_ONCE = 1_500_000
 BROADCAST_IDS = 1_000_000
+CROWDED = 8
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -140,8 +141,17 @@ def _whole_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
                                              ["set_id", "shingles"])
 
 
-def _similar(pairs: DataFrame, members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar. Only the texts of sets in a pair are read again."""
+def _classes(shingles: Column) -> Column:
+    """The shingles' 64 classes by hash as bits. Different bits stand for different shingles."""
+    return F.aggregate(shingles, F.lit(0).cast("long"), lambda bits, x: bits.bitwiseOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), x.bitwiseAND(63).cast("int"))))
+
+
+def _compared(pairs: DataFrame, members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) with the size of what both sets hold, what each lacks of the other, and whether they are similar.
+
+    Only the texts of sets in a pair are read again.
+    """
     pairs = stored(pairs, "shingle-pairs")
     ends = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
     wanted = stored(members.select("set_id", "doc_id").join(ends, "set_id"), "shingle-wanted")
@@ -151,9 +161,10 @@ def _similar(pairs: DataFrame, members: DataFrame, texts: DataFrame, width: int,
                   "shingle-sets")
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
+    similar = 100 * F.col("both") >= percent * (F.size("x") + F.size("y") - F.col("both"))
     return stored(pairs.join(left, "a").join(right, "b").withColumn("both", F.size(F.array_intersect("x", "y")))
-                  .where(100 * F.col("both") >= percent * (F.size("x") + F.size("y") - F.col("both")))
-                  .select("a", "b").distinct(), "shingle-links")
+                  .select("a", "b", "both", _classes(F.array_except("y", "x")).alias("a_lacks"),
+                          _classes(F.array_except("x", "y")).alias("b_lacks"), similar.alias("similar")).distinct(), "shingle-links")
 
 
 def _could_match(percent: int, a: str, b: str) -> Column:
@@ -172,15 +183,18 @@ def _within_reach(percent: int, a: str, b: str) -> Column:
     return percent * sizes <= (100 + percent) * (rest + need - 1)
 
 
-def _pairs_with_pivots(postings: DataFrame, percent: int) -> DataFrame:
-    """Each set with the pivots of its prefix shingles, if it shares enough of them with one pivot.
+def _pivots(postings: DataFrame) -> DataFrame:
+    """The pivot of each shingle: the set with the fewest rare shingles.
 
-    The pivot of a shingle is the set with the fewest rare shingles, so that of
-    many edited copies of a text the least edited one is compared with all others.
+    So of many edited copies of a text, the least edited one is compared with all others.
     """
-    pivots = postings.groupBy("shingle").agg(
-        F.min(F.struct((F.col("n") - F.col("common")).alias("rare"), "set_id", "n", "need", "place")).alias("p"))
-    s, p = postings.alias("s"), pivots.select("shingle", "p.*").alias("p")
+    return postings.groupBy("shingle").agg(
+        F.min(F.struct((F.col("n") - F.col("common")).alias("rare"), "set_id", "n", "need", "place")).alias("p")).select("shingle", "p.*")
+
+
+def _pairs_with_pivots(postings: DataFrame, percent: int) -> DataFrame:
+    """Each set with the pivots of its prefix shingles, if it shares enough of them with one pivot."""
+    s, p = postings.alias("s"), _pivots(postings).alias("p")
     return (s.join(p, F.col("s.shingle") == F.col("p.shingle"))
             .where((F.col("s.set_id") != F.col("p.set_id")) & _could_match(percent, "s", "p")
                    & _within_reach(percent, "s", "p"))
@@ -189,12 +203,42 @@ def _pairs_with_pivots(postings: DataFrame, percent: int) -> DataFrame:
             .where("shared >= need").select("a", "b"))
 
 
-def _pairs_between(postings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _with_pivot_overlap(postings: DataFrame, compared: DataFrame) -> DataFrame:
+    """Compare each set with the pivot of this shingle.
+
+    Adds `inside`, how many shingles they share, `lacks`, the classes of those
+    that only the pivot has (both null if the two were not compared), and the
+    pivot's size and number of rare shingles.
+    """
+    known = compared.select(F.col("a").alias("set_id"), F.col("b").alias("pivot"), "both", F.col("a_lacks").alias("lacks")).unionByName(
+        compared.select(F.col("b").alias("set_id"), F.col("a").alias("pivot"), "both", F.col("b_lacks").alias("lacks")))
+    pivots = _pivots(postings).select("shingle", F.col("set_id").alias("pivot"), F.col("rare").alias("pivot_rare"),
+                                      F.col("n").alias("pivot_n"))
+    itself = F.col("set_id") == F.col("pivot")
+    return postings.join(pivots, "shingle").join(known, ["set_id", "pivot"], "left").select(
+        postings["*"], F.when(itself, F.col("n")).otherwise(F.col("both")).alias("inside"),
+        F.when(itself, 0).otherwise(F.col("lacks")).alias("lacks"), "pivot", "pivot_rare", "pivot_n")
+
+
+def _pairs_to_place(postings: DataFrame, groups: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
+    """Sets with pivots that they share too few prefix shingles with, where sets of many groups meet.
+
+    Their exact overlap keeps most of these sets apart from each other.
+    """
+    crowded = (postings.join(groups, F.col("set_id") == F.col("node"), "left").groupBy("shingle")
+               .agg(F.approx_count_distinct(F.coalesce("component", "set_id")).alias("k")).where(F.col("k") > CROWDED).select("shingle"))
+    lost = _with_pivot_overlap(postings.join(crowded, "shingle"), compared).where(
+        F.col("inside").isNull() & (100 * F.least("n", "pivot_n") >= percent * F.greatest("n", "pivot_n")))
+    return lost.select(F.least("set_id", "pivot").alias("a"), F.greatest("set_id", "pivot").alias("b")).distinct()
+
+
+def _pairs_between(postings: DataFrame, groups: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs whose sets are in different groups and share enough prefix shingles.
 
     For each shingle, the sets outside its largest group meet all others; the
     members of the largest group never meet each other.
     """
+    postings = _with_pivot_overlap(postings, compared)
     placed = postings.join(groups, F.col("set_id") == F.col("node"), "left").select(
         postings["*"], F.coalesce("component", "set_id").alias("group"))
     sizes = placed.groupBy("shingle", "group").agg(F.count("*").alias("members"))
@@ -204,7 +248,13 @@ def _pairs_between(postings: DataFrame, groups: DataFrame, percent: int) -> Data
     a, b = placed.where("outside").alias("a"), placed.alias("b")
     # Common shingles come last in a prefix: once it has one, it holds all rare ones of the set. If the common ones
     # alone cannot make two such sets similar, they must share rare ones, and need not meet through common ones.
-    sizes, most_common = F.col("a.n") + F.col("b.n"), F.least("a.common", "b.common")
+    # Of the common ones, both can hold those of the pivot that neither lacks, and as many others as either has. This
+    # keeps edited copies of a text apart whose edits add up to too much, however many there are.
+    sizes = F.col("a.n") + F.col("b.n")
+    beside = F.least(F.col("a.common") - F.col("a.inside"), F.col("b.common") - F.col("b.inside")) + F.col("a.pivot_rare")
+    of_pivot = F.least("a.inside", "b.inside", F.col("a.pivot_n") - F.bit_count(F.col("a.lacks").bitwiseOR(F.col("b.lacks"))))
+    through_pivot = F.when(F.col("a.inside").isNotNull() & F.col("b.inside").isNotNull(), of_pivot + beside)
+    most_common = F.least("a.common", "b.common", through_pivot)
     both_end = F.col("a.ends_common") & F.col("b.ends_common")
     needs_rare = both_end & ((100 + percent) * most_common < percent * sizes)
     met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.group") != F.col("b.group"))
@@ -213,7 +263,8 @@ def _pairs_between(postings: DataFrame, groups: DataFrame, percent: int) -> Data
     # Which of two sets is outside can differ from shingle to shingle; their matches count together.
     return (met.groupBy(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b"))
             .agg(F.count("*").alias("shared"), F.count_if(~F.col("a.is_common")).alias("rare"),
-                 F.min(F.when(needs_rare, 1).otherwise(F.least("a.need", "b.need"))).alias("need"),
+                 F.min(F.when(needs_rare | (both_end & ~F.col("a.is_common")), 1)
+                       .otherwise(F.least("a.need", "b.need"))).alias("need"),
                  F.min(F.when(both_end, most_common)).alias("most_common"), F.min(sizes).alias("sizes"))
             .withColumn("bound", F.coalesce(F.col("rare") + F.col("most_common"), F.col("sizes") / 2))
             .where(f"shared >= need and 100 * bound >= {percent} * (sizes - bound)").select("a", "b"))
@@ -245,9 +296,13 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
                       .join(members.drop("doc_id"), "set_id").join(common_table(rows.sparkSession, common[0]), "shingle", "left")
                       .withColumn("is_common", F.coalesce("is_common", F.lit(False))), "shingle-postings")
 
-    links = _similar(_pairs_with_pivots(postings, percent), members, texts, width, percent)
-    more = _similar(_pairs_between(postings, linked_groups(links), percent), members, texts, width, percent)
-    groups = linked_groups(links.unionByName(more))
+    compared = _compared(_pairs_with_pivots(postings, percent), members, texts, width, percent)
+    near = compared.where("similar").select("a", "b")
+    compared = compared.unionByName(_compared(_pairs_to_place(postings, linked_groups(near), compared, percent),
+                                              members, texts, width, percent))
+    links = compared.where("similar").select("a", "b")
+    more = _compared(_pairs_between(postings, linked_groups(links), compared, percent), members, texts, width, percent)
+    groups = linked_groups(links.unionByName(more.where("similar").select("a", "b")))
 
     placed = members.join(groups, F.col("set_id") == F.col("node"), "left").select(
         "set_id", "doc_id", F.coalesce("component", "set_id").alias("group"))

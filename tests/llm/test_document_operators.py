@@ -59,19 +59,34 @@ def test_exact_duplicates(docs, empty):
     assert exact_dedup.mark_duplicates(empty).count() == 0
 
 
-def test_near_duplicate_groups(docs, empty):
+def edited_copies():
+    """Many copies of one text, each with so many edits that some are similar to it, some to each other and some to none."""
+    rng = random.Random(21)
+    base = prose(rng, 150).split()
+    texts = [" ".join(base)]
+    for _ in range(250):
+        copy = list(base)
+        for _ in range(rng.randint(1, 7)):
+            copy[rng.randrange(len(copy))] = rng.choice([f"edit{rng.randrange(10**6)}", f"often{rng.randrange(4)}"])
+        texts.append(" ".join(copy[rng.randrange(3):]))
+    return texts
+
+
+@pytest.mark.parametrize("width, percent, texts", [(4, 85, made_up_texts()), (5, 80, made_up_texts()), (5, 80, edited_copies()), (4, 85, edited_copies())])
+def test_near_duplicate_groups(spark, empty, width, percent, texts):
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string").repartition(3)
     sets = []
-    for text in made_up_texts():
+    for text in texts:
         w = words((text or "").translate(LOWER))
-        sets.append({tuple(w[i:i + 4]) for i in range(max(1, len(w) - 3))} if w else set())
+        sets.append({tuple(w[i:i + width]) for i in range(max(1, len(w) - width + 1))} if w else set())
     group = list(range(len(sets)))
     for a in range(len(sets)):
         for b in range(a):
             both = len(sets[a] & sets[b])
-            if both and 100 * both >= 85 * (len(sets[a]) + len(sets[b]) - both) and group[a] != group[b]:
+            if both and 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.near_duplicate_groups(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.near_duplicate_groups(docs, width, percent).collect()}
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
     assert shingle_join.near_duplicate_groups(empty).count() == 0
 
@@ -83,7 +98,8 @@ def test_matches_of_a_pair_count_together_whichever_group_is_larger(spark):
     postings = spark.createDataFrame(rows, "shingle long, set_id long, place int, n long, need int, common int, "
                                            "ends_common boolean, is_common boolean")
     groups = spark.createDataFrame([(1, 1), (3, 1), (2, 2), (4, 2)], "node long, component long")
-    assert [tuple(r) for r in shingle_join._pairs_between(postings, groups, 80).collect()] == [(1, 2)]
+    compared = spark.createDataFrame([], "a long, b long, both int, a_lacks long, b_lacks long, similar boolean")
+    assert [tuple(r) for r in shingle_join._pairs_between(postings, groups, compared, 80).collect()] == [(1, 2)]
 
 
 def test_repeated_passages(docs, empty):
