@@ -141,10 +141,13 @@ def _whole_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
                                              ["set_id", "shingles"])
 
 
-def _classes(shingles: Column) -> Column:
-    """The shingles' 64 classes by hash as bits. Different bits stand for different shingles."""
-    return F.aggregate(shingles, F.lit(0).cast("long"), lambda bits, x: bits.bitwiseOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), x.bitwiseAND(63).cast("int"))))
+def _classes(shingles: Column, name: str) -> list[Column]:
+    """The shingles' 256 classes by hash, as the bits of four numbers. Different bits stand for different shingles."""
+    def bits(part: int) -> Column:
+        own = F.filter(shingles, lambda x: F.shiftrightunsigned(x, 6).bitwiseAND(3) == part)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda found, x: found.bitwiseOR(
+            F.call_function("shiftleft", F.lit(1).cast("long"), x.bitwiseAND(63).cast("int"))))
+    return [bits(part).alias(f"{name}{part}") for part in range(4)]
 
 
 def _compared(pairs: DataFrame, members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -163,8 +166,8 @@ def _compared(pairs: DataFrame, members: DataFrame, texts: DataFrame, width: int
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
     similar = 100 * F.col("both") >= percent * (F.size("x") + F.size("y") - F.col("both"))
     return stored(pairs.join(left, "a").join(right, "b").withColumn("both", F.size(F.array_intersect("x", "y")))
-                  .select("a", "b", "both", _classes(F.array_except("y", "x")).alias("a_lacks"),
-                          _classes(F.array_except("x", "y")).alias("b_lacks"), similar.alias("similar")).distinct(), "shingle-links")
+                  .select("a", "b", "both", *_classes(F.array_except("y", "x"), "a_lacks"),
+                          *_classes(F.array_except("x", "y"), "b_lacks"), similar.alias("similar")).distinct(), "shingle-links")
 
 
 def _could_match(percent: int, a: str, b: str) -> Column:
@@ -210,14 +213,15 @@ def _with_pivot_overlap(postings: DataFrame, compared: DataFrame) -> DataFrame:
     that only the pivot has (both null if the two were not compared), and the
     pivot's size and number of rare shingles.
     """
-    known = compared.select(F.col("a").alias("set_id"), F.col("b").alias("pivot"), "both", F.col("a_lacks").alias("lacks")).unionByName(
-        compared.select(F.col("b").alias("set_id"), F.col("a").alias("pivot"), "both", F.col("b_lacks").alias("lacks")))
+    known = [compared.select(F.col(one).alias("set_id"), F.col(other).alias("pivot"), "both",
+                             *[F.col(f"{one}_lacks{i}").alias(f"lacks{i}") for i in range(4)]) for one, other in ("ab", "ba")]
+    known = known[0].unionByName(known[1])
     pivots = _pivots(postings).select("shingle", F.col("set_id").alias("pivot"), F.col("rare").alias("pivot_rare"),
                                       F.col("n").alias("pivot_n"))
     itself = F.col("set_id") == F.col("pivot")
     return postings.join(pivots, "shingle").join(known, ["set_id", "pivot"], "left").select(
         postings["*"], F.when(itself, F.col("n")).otherwise(F.col("both")).alias("inside"),
-        F.when(itself, 0).otherwise(F.col("lacks")).alias("lacks"), "pivot", "pivot_rare", "pivot_n")
+        *[F.when(itself, 0).otherwise(F.col(f"lacks{i}")).alias(f"lacks{i}") for i in range(4)], "pivot", "pivot_rare", "pivot_n")
 
 
 def _pairs_to_place(postings: DataFrame, groups: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
@@ -248,18 +252,20 @@ def _pairs_between(postings: DataFrame, groups: DataFrame, compared: DataFrame,
     a, b = placed.where("outside").alias("a"), placed.alias("b")
     # Common shingles come last in a prefix: once it has one, it holds all rare ones of the set. If the common ones
     # alone cannot make two such sets similar, they must share rare ones, and need not meet through common ones.
-    # Of the common ones, both can hold those of the pivot that neither lacks, and as many others as either has. This
-    # keeps edited copies of a text apart whose edits add up to too much, however many there are.
+    # Two sets share at most what neither lacks of the pivot, and as many other shingles as either has. This keeps
+    # edited copies of a text apart whose edits add up to too much, however many there are.
     sizes = F.col("a.n") + F.col("b.n")
-    beside = F.least(F.col("a.common") - F.col("a.inside"), F.col("b.common") - F.col("b.inside")) + F.col("a.pivot_rare")
-    of_pivot = F.least("a.inside", "b.inside", F.col("a.pivot_n") - F.bit_count(F.col("a.lacks").bitwiseOR(F.col("b.lacks"))))
-    through_pivot = F.when(F.col("a.inside").isNotNull() & F.col("b.inside").isNotNull(), of_pivot + beside)
-    most_common = F.least("a.common", "b.common", through_pivot)
+    lacking = sum((F.bit_count(F.col(f"a.lacks{i}").bitwiseOR(F.col(f"b.lacks{i}"))) for i in range(4)), F.lit(0))
+    of_pivot = F.least("a.inside", "b.inside", F.col("a.pivot_n") - lacking)
+    others, common_others = (F.least(F.col(f"a.{c}") - F.col("a.inside"), F.col(f"b.{c}") - F.col("b.inside")) for c in ("n", "common"))
+    # Without a comparison with the pivot, these are null and exclude nothing.
+    too_different = F.coalesce((100 + percent) * (of_pivot + others) < percent * sizes, F.lit(False))
+    most_common = F.least("a.common", "b.common", of_pivot + common_others + F.col("a.pivot_rare"))
     both_end = F.col("a.ends_common") & F.col("b.ends_common")
     needs_rare = both_end & ((100 + percent) * most_common < percent * sizes)
     met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.group") != F.col("b.group"))
                  & (~F.col("b.outside") | (F.col("a.set_id") < F.col("b.set_id"))) & _could_match(percent, "a", "b")
-                 & ~(F.col("a.is_common") & needs_rare) & (both_end | _within_reach(percent, "a", "b")))
+                 & ~too_different & ~(F.col("a.is_common") & needs_rare) & (both_end | _within_reach(percent, "a", "b")))
     # Which of two sets is outside can differ from shingle to shingle; their matches count together.
     return (met.groupBy(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b"))
             .agg(F.count("*").alias("shared"), F.count_if(~F.col("a.is_common")).alias("rare"),

@@ -98,7 +98,7 @@ def test_matches_of_a_pair_count_together_whichever_group_is_larger(spark):
     postings = spark.createDataFrame(rows, "shingle long, set_id long, place int, n long, need int, common int, "
                                            "ends_common boolean, is_common boolean")
     groups = spark.createDataFrame([(1, 1), (3, 1), (2, 2), (4, 2)], "node long, component long")
-    compared = spark.createDataFrame([], "a long, b long, both int, a_lacks long, b_lacks long, similar boolean")
+    compared = spark.createDataFrame([], "a long, b long, both int, similar boolean, " + ", ".join(f"{x}_lacks{i} long" for x in "ab" for i in range(4)))
     assert [tuple(r) for r in shingle_join._pairs_between(postings, groups, compared, 80).collect()] == [(1, 2)]
 
 
