@@ -29,7 +29,8 @@ from .word_hashes import as_long, list_column, mixed, text_chunks, window_hashes
 
 SHINGLE_WORDS = 4
 PERCENT = 85
-COMMON_SHARE = 0.0001
+COMMON_SHARE = 0.00005
+BUCKET_BITS = 24
 MOST_MATCHES = 8
 COUNTED_AT_ONCE = 1_500_000
 BROADCAST_IDS = 1_000_000
@@ -57,56 +58,71 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
     return shingles[first], np.searchsorted(text[first], np.arange(len(lengths) + 1))
 
 
-def _count_common(batches: Iterator[pa.RecordBatch], width: int, share: float) -> Iterator[pa.RecordBatch]:
-    """Shingles that at least this share of some thousand texts in a row hold, with their number of texts."""
-    def often(sets: list[np.ndarray], texts: int) -> pa.RecordBatch:
-        shingles, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
-        kept = counts >= max(2.0, share * texts)
-        return pa.RecordBatch.from_arrays([pa.array(as_long(shingles[kept])), pa.array(counts[kept], pa.int64())],
-                                          ["shingle", "n"])
+def _buckets(shingles: np.ndarray) -> np.ndarray:
+    return (mixed(shingles) >> np.uint64(64 - BUCKET_BITS)).astype(np.uint32)
 
-    sets, texts = [], 0
+
+def _bucket_entries(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The bucket of every shingle of every text, 2**16 neighbouring buckets to a row."""
+    def rows(found: list[np.ndarray]) -> pa.RecordBatch:
+        buckets = np.sort(np.concatenate([np.empty(0, np.uint32), *found]))
+        parts, starts = np.unique(buckets >> np.uint32(16), return_index=True)
+        inside = np.split(buckets.astype(np.uint16), starts[1:])
+        return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(
+            [part.tobytes() for part in inside[:len(parts)]], pa.binary())], ["part", "buckets"])
+
+    found = []
     for batch in batches:
-        for first, end, data, offsets in text_chunks(batch.column("text")):
-            sets.append(shingle_sets(data, offsets, width)[0])
-            texts += end - first
-            if sum(map(len, sets)) >= COUNTED_AT_ONCE:
-                yield often(sets, texts)
-                sets, texts = [], 0
-    yield often(sets, texts)
+        for _, _, data, offsets in text_chunks(batch.column("text")):
+            found.append(_buckets(shingle_sets(data, offsets, width)[0]))
+            if sum(map(len, found)) >= COUNTED_AT_ONCE:
+                yield rows(found)
+                found = []
+    yield rows(found)
+
+
+def _bucket_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of each part's buckets, as eighths of their binary logarithm."""
+    counts = {}
+    for batch in batches:
+        for part, buckets in zip(batch.column("part").to_pylist(), batch.column("buckets")):
+            counts.setdefault(part, np.zeros(1 << 16, np.int64))
+            counts[part] += np.bincount(np.frombuffer(buckets.as_buffer(), np.uint16), minlength=1 << 16)
+    levels = [np.minimum(255, np.rint(8 * np.log2(np.maximum(n, 1)))).astype(np.uint8).tobytes() for n in counts.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.int32()), pa.array(levels, pa.binary())], ["part", "levels"])
 
 
-def common_shingles(texts: DataFrame, width: int, share: float = COMMON_SHARE) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles in about `share` of all texts or more, sorted, with their counts.
+def shingle_levels(texts: DataFrame, width: int) -> np.ndarray:
+    """About how many texts hold a shingle, for each of 2**BUCKET_BITS buckets of shingles by hash.
 
-    At most (2 / share) times the mean number of shingles per text can be
-    returned, however large the collection is. They only set the order of
-    shingles; the result of the join does not depend on them.
+    The table has one byte for each bucket, however large the collection is. It
+    only sets the order of shingles; the result of the join does not depend on it.
     """
-    total = texts.count()
-    counts = map_batches(texts.select("text"), _count_common, "shingle long, n long", width=width, share=share / 2)
-    rows = counts.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= max(2.0, share / 2 * total)).toPandas()
-    shingles, n = rows["shingle"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)
-    order = np.argsort(shingles)
-    return shingles[order], n[order]
+    entries = map_batches(texts.select("text"), _bucket_entries, "part int, buckets binary", width=width)
+    levels = np.zeros((1 << BUCKET_BITS - 16, 1 << 16), np.uint8)
+    for part, found in map_batches(entries.repartition("part"), _bucket_levels, "part int, levels binary").collect():
+        levels[part] = np.frombuffer(found, np.uint8)
+    return levels.ravel()
+
+
+def common_level(levels: np.ndarray, texts: int, share: float = COMMON_SHARE) -> int:
+    """The level from which a shingle counts as common: in `share` of all texts, and well above most buckets."""
+    return int(max(8 * np.log2(max(3.0, share * texts)), np.median(levels) + 8))
 
 
-def prefix(shingles: np.ndarray, percent: int, common: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, int, int]:
+def prefix(shingles: np.ndarray, percent: int, levels: np.ndarray, common: int) -> tuple[np.ndarray, int, int]:
     """A set's prefix, how many of its shingles a partner's prefix must share, and the number of common shingles.
 
     The costs of m required matches are the documents met through the prefix
     and the comparisons that follow: each candidate uses up m of those meetings.
     """
-    places = np.searchsorted(common[0], shingles)
-    places[places == len(common[0])] = 0
-    known = common[0][places] == shingles if len(common[0]) else np.zeros(len(shingles), bool)
-    counts = np.where(known, common[1][places], 1) if len(common[0]) else np.ones(len(shingles), np.int64)
-    order = np.lexsort((shingles, counts))
+    own = levels[_buckets(shingles)]
+    order = np.lexsort((shingles, own))
     base = len(shingles) - -(-percent * len(shingles) // 100)
     matches = np.arange(1, min(MOST_MATCHES, len(shingles) - base) + 1)
-    met = np.cumsum(counts[order])[base + matches - 1]
+    met = np.cumsum(2.0 ** (own[order[:base + len(matches)]] / 8))[base + matches - 1]
     need = int(matches[np.argmin(met * (1 + len(shingles) / (10 * matches)))])
-    return shingles[order[:base + need]], need, int(known.sum())
+    return shingles[order[:base + need]], need, int((own >= common).sum())
 
 
 def _set_ids(shingles: np.ndarray, at: np.ndarray) -> pa.Array:
@@ -115,12 +131,12 @@ def _set_ids(shingles: np.ndarray, at: np.ndarray) -> pa.Array:
     return pa.array(as_long(mixed((sums[at[1:]] - sums[at[:-1]]) ^ np.diff(at).astype(np.uint64))))
 
 
-def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int,
-              common: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, levels: np.ndarray,
+              common: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, end, data, offsets in text_chunks(batch.column("text")):
             shingles, at = shingle_sets(data, offsets, width)
-            found = [prefix(shingles[a:b], percent, common) if b > a else (shingles[:0], 0, 0)
+            found = [prefix(shingles[a:b], percent, levels, common) if b > a else (shingles[:0], 0, 0)
                      for a, b in zip(at[:-1], at[1:])]
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").slice(first, end - first),
@@ -287,10 +303,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
     gives an empty result. Shingles and sets are compared through 64-bit hashes.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    common = common_shingles(texts, width)
+    levels = shingle_levels(texts, width)
     rows = stored(map_batches(
         texts, _prefixes, "doc_id long, set_id long, n long, need int, common int, prefix array<long>",
-        width=width, percent=percent, common=common), "shingle-prefixes")
+        width=width, percent=percent, levels=levels, common=common_level(levels, texts.count())), "shingle-prefixes")
 
     entries = rows.where("n > 0").select("set_id", F.posexplode("prefix").alias("place", "shingle"))
     shared = (entries.groupBy("shingle").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"))
@@ -299,8 +315,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
         F.min("doc_id").alias("doc_id"), *[F.max(c).alias(c) for c in ("n", "need", "common")],
         F.max(F.size("prefix") > F.col("n") - F.col("common")).alias("ends_common")), "shingle-members")
     postings = stored(entries.join(shared, "shingle").distinct()
-                      .join(members.drop("doc_id"), "set_id").join(common_table(rows.sparkSession, common[0]), "shingle", "left")
-                      .withColumn("is_common", F.coalesce("is_common", F.lit(False))), "shingle-postings")
+                      .join(members.drop("doc_id"), "set_id")
+                      .withColumn("is_common", F.col("place") >= F.col("n") - F.col("common")), "shingle-postings")
 
     compared = _compared(_pairs_with_pivots(postings, percent), members, texts, width, percent)
     near = compared.where("similar").select("a", "b")
@@ -319,10 +335,6 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
                     F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
 
 
-def common_table(spark: SparkSession, shingles: np.ndarray) -> DataFrame:
-    return spark.createDataFrame(pa.table({"shingle": as_long(shingles), "is_common": np.ones(len(shingles), bool)}))
-
-
 def one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of near duplicates, the smallest doc_id, with all its columns; rows without a doc_id stay."""
     dropped = near_duplicate_groups(docs, width, percent).where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped_id"))
