@@ -22,6 +22,7 @@ from .storage import read, stored
 WINDOW = 8
 RUN = 3
 COVERAGE = 0.6
+MIN_WORDS = 5
 BROADCAST_WINDOWS = 1_000_000
 
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
@@ -54,8 +55,8 @@ def _windows(length: int, window: int) -> Column:
     Slots may hold any value where at least half of `window` are other words. With fewer, the values are part of the hash.
     """
     def key(i: Column) -> Column:
-        kinds = F.slice("template", i + 1, length)
-        return F.when(F.size(F.filter(kinds, lambda w: ~_is_slot(w))) >= window / 2, F.xxhash64(kinds)).otherwise(
+        others = F.array_remove(F.slice("slots", i + 1, length), 1)
+        return F.when(F.size(others) >= window / 2, F.xxhash64(F.slice("template", i + 1, length))).otherwise(
             F.xxhash64(F.slice("plain", i + 1, length)))
 
     starts = F.when(F.size("template") >= length, F.sequence(F.lit(0), F.size("template") - length))
@@ -127,7 +128,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, coverage:
         """The windows of each length; of the questions, only those of their own length or of `window` words."""
         windows = [_windows(n, window) if sizes is None else F.when(sizes == n, _windows(n, window)).otherwise(F.array())
                    for n in lengths]
-        return (texts.select(name, F.explode(F.concat(*windows)).alias("w"))
+        marked = _computed(texts.select(name, "plain", "template", F.transform("template", lambda w: _is_slot(w).cast("int")).alias("slots")))
+        return (marked.select(name, F.explode(F.concat(*windows)).alias("w"))
                 .select(name, F.col("w.start").alias("start"), F.col("w.hash").alias("hash")))
 
     keys = stored(keys_of(items, "item_id", F.least(F.size("template"), F.lit(window)))
@@ -161,9 +163,20 @@ def leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, coverage:
                     (-F.col("best.kept")).alias("changed_slots"), "best.verbatim"))
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no benchmark question was found, with all their columns."""
-    leaked = leaks(docs, benchmark).select(F.col("doc_id").alias("_leaked_id")).distinct()
+def short_items(benchmark: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """The benchmark's rows with fewer than `min_words` words, null texts included: `without_leaks` does not look for them."""
+    return benchmark.where(F.size(_words(F.coalesce("text", F.lit("")))) < min_words)
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """The documents in which no benchmark question was found, with all their columns.
+
+    Questions of fewer than `min_words` words are everyday phrases that many clean
+    documents hold; `short_items` lists them. Documents without a doc_id stay,
+    and so do repeated rows. Without questions, all documents stay.
+    """
+    questions = benchmark.where(F.size(_words(F.coalesce("text", F.lit("")))) >= min_words)
+    leaked = leaks(docs, questions).select(F.col("doc_id").alias("_leaked_id")).distinct()
     return docs.join(leaked, F.col("doc_id") == F.col("_leaked_id"), "left_anti")
 
 
