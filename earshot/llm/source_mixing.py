@@ -2,9 +2,11 @@
 
 Every source gets a target in words. A document is expected in the mix
 target / source size times: the whole part of that number is certain, and the
-rest is the document's inclusion probability in a sample. Pareto order sampling
-draws that sample: documents are ranked by random odds divided by inclusion
-odds, and the first ones of each source are taken until its target is met.
+rest is the part of the source's words to be sampled. Longer documents, which
+hold more connected text, have a higher inclusion probability than shorter ones
+of their source. Pareto order sampling draws the sample: documents are ranked by
+random odds divided by inclusion odds, and the first ones of each source are
+taken until its target is met.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from .storage import WORD, read, stored
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3.0
+LONG_WORDS = 300
 RANK_BITS = 48
 BIN_BITS = 12
 
@@ -59,18 +62,32 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS,
     return levels.select("source", "source_size", target.alias("target"))
 
 
+def _length_shares(sizes: DataFrame) -> DataFrame:
+    """Add `longer`, from -1 to 1: how far a document's length, as size / (size + LONG_WORDS), is above its source's mean.
+
+    The mean weighs documents by their words, so the words of a source times `longer` add up to nothing.
+    """
+    length = F.floor(F.lit(1000) * F.col("size") / (F.col("size") + LONG_WORDS))  # whole numbers: sums agree in any order
+    means = sizes.groupBy(F.col("source").alias("of")).agg((F.sum(length * F.col("size")) / F.greatest(F.sum("size"), F.lit(1))).alias("mean"))
+    return (sizes.join(means, F.col("source").eqNullSafe(F.col("of")))
+            .withColumn("longer", F.coalesce((length - F.col("mean")) / 1000, F.lit(0.0))).drop("of", "mean"))
+
+
 def _ranked(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     """Each document with its certain copies and its place in the Pareto order of its source.
 
     `rank` orders documents by u / (1 - u) over p / (1 - p), where u is a random
-    number fixed by seed and doc_id, and p the inclusion probability.
+    number fixed by seed and doc_id, and p the inclusion probability. With f the
+    part of the source's words to be sampled, p is f + f * (1 - f) * longer:
+    always between 0 and 1, and the expected words are those wanted.
     """
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 64 - RANK_BITS)
     u = (bits.cast("double") + 0.5) / F.lit(float(2 ** RANK_BITS))
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    place = (u * (1 - F.col("part"))) / (u * (1 - F.col("part")) + (1 - u) * F.col("part"))
-    return (sizes.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    place = (u * (1 - F.col("p"))) / (u * (1 - F.col("p")) + (1 - u) * F.col("p"))
+    return (_length_shares(sizes).join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
             .withColumn("whole", F.floor(expected)).withColumn("part", expected - F.col("whole"))
+            .withColumn("p", F.col("part") + F.col("part") * (1 - F.col("part")) * F.col("longer"))
             .withColumn("rank", F.least(F.floor(place * 2.0 ** RANK_BITS), F.lit(2 ** RANK_BITS - 1))))
 
 

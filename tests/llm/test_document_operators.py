@@ -140,6 +140,17 @@ def test_mix_meets_targets_and_repeats_itself(spark, empty):
     assert source_mixing.copies(empty).count() == 0
 
 
+def test_longer_documents_are_likelier_in_the_mix(spark):
+    rows = [(i, "word " * (100 if i % 2 else 900), "all" if i < 4000 else "other") for i in range(5000)]
+    got = source_mixing.copies(spark.createDataFrame(rows, "doc_id LONG, text STRING, source STRING"), weights=(1.0, 1.0)).collect()
+    own = [r for r in got if r.source == "all"]
+    part = own[0].target / own[0].source_size
+    taken = {size: sum(r.copies for r in own if r.size == size) / 2000 for size in (100, 900)}
+    mean = (0.25 * 100 + 0.75 * 900) / 1000
+    expected = {size: part + part * (1 - part) * (share - mean) for size, share in ((100, 0.25), (900, 0.75))}
+    assert taken == pytest.approx(expected, abs=0.05) and taken[900] > taken[100] + 0.05
+
+
 def test_quality_rules_are_learned_from_labels(spark, docs, empty):
     rng = random.Random(3)
     good = [prose(rng, 60) for _ in range(150)]
@@ -203,6 +214,16 @@ def test_short_and_number_heavy_questions_leak_at_every_place(spark):
     assert all(got[i, i // 4].verbatim and got[i, i // 4].at == i % 4 for i in range(len(texts)))
 
 
+def test_everyday_phrases_of_a_benchmark_drop_no_documents(spark, empty):
+    asked = "who of them wrote the old red book"
+    docs = spark.createDataFrame([(1, "they wrote it"), (2, f"tell me {asked}"), (None, asked), (3, None), (1, "they wrote it")],
+                                 "doc_id LONG, text STRING")
+    items = spark.createDataFrame([(1, "wrote"), (2, asked), (3, None)], "item_id LONG, text STRING")
+    assert sorted(r.text or "" for r in benchmark_leaks.without_leaks(docs, items).collect()) == ["", "they wrote it", "they wrote it", asked]
+    assert {r.item_id for r in benchmark_leaks.short_items(items).collect()} == {1, 3}
+    assert benchmark_leaks.without_leaks(docs, items.limit(0)).count() == 5
+
+
 def test_slots_that_do_not_fit_count_as_disagreeing_words(spark):
     asked = "today Tom has 3 apples and 5 pears in the basket and gives them to his sister"
     one_value = asked.replace("Tom", "Sam").replace("3", "4").replace("5", "4")
