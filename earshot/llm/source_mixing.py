@@ -68,7 +68,8 @@ def _length_shares(sizes: DataFrame) -> DataFrame:
     The mean weighs documents by their words, so the words of a source times `longer` add up to nothing.
     """
     length = F.floor(F.lit(1000) * F.col("size") / (F.col("size") + LONG_WORDS))  # whole numbers: sums agree in any order
-    means = sizes.groupBy(F.col("source").alias("of")).agg((F.sum(length * F.col("size")) / F.greatest(F.sum("size"), F.lit(1))).alias("mean"))
+    mean = F.sum(length * F.col("size")) / F.greatest(F.sum("size"), F.lit(1))
+    means = stored(sizes.groupBy(F.col("source").alias("of")).agg(mean.alias("mean")).coalesce(1), "mix-lengths")
     return (sizes.join(means, F.col("source").eqNullSafe(F.col("of")))
             .withColumn("longer", F.coalesce((length - F.col("mean")) / 1000, F.lit(0.0))).drop("of", "mean"))
 
