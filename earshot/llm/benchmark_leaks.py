@@ -37,10 +37,12 @@ def _words(text: Column) -> Column:
 
 def with_templates(df: DataFrame) -> DataFrame:
     """Add `plain`, the words in lower case without punctuation, and `template`, the same words with placeholders."""
-    plain = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[^\p{L}\p{N}\s.,]+|[.,]+(?!\p{N})|(?<!\p{N})[.,]+", ""))
-    template = F.regexp_replace("_plain", r"(?<!\S)\p{Lu}\p{Ll}+(?!\S)", NAME)
-    template = F.regexp_replace(template, r"(?<!\S)\p{N}[\p{N}.,]*(?!\S)", NUMBER)
-    template = F.regexp_replace(template, rf"(?<={NUMBER}\s)(?:{'|'.join(UNITS)})(?!\S)", UNIT)
+    # Every pattern starts with a test that most characters fail, before it looks back.
+    mark = r"[^\p{L}\p{N}\s](?:(?<![.,])|(?!\p{N})|(?<!\p{N}[.,]))"  # dots and commas stay between digits
+    plain = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), mark, ""))
+    template = F.regexp_replace("_plain", r"(?=\p{Lu})(?<!\S)\p{Lu}\p{Ll}++(?!\S)", NAME)
+    template = F.regexp_replace(template, r"(?=\p{N})(?<!\S)[\p{N}.,]++(?!\S)", NUMBER)
+    template = F.regexp_replace(template, rf"{NUMBER}\s(?:{'|'.join(UNITS)})(?!\S)", f"{NUMBER} {UNIT}")
     return (df.withColumn("_plain", plain).withColumn("template", _words(F.lower(template)))
             .withColumn("plain", _words(F.lower("_plain"))).drop("_plain"))
 
