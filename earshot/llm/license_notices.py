@@ -67,9 +67,9 @@ GRANTS = {
     "ISC": (_PERMISSION + ", *provided *that the above copyright notice and this permission notice appear in all copies",),
     "0BSD": (_PERMISSION + " *THE *SOFTWARE *IS *PROVIDED AS IS",),
     "BSD-2-Clause": (_BSD + "*THIS *SOFTWARE *IS *PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS",),
-    "BSD-3-Clause": ("*Redistribution and use in source and binary forms, with or without modification, are permitted",
-                     _BSD + "*Neither *the *name of the copyright holder nor the names of its contributors may be used to *endorse "
-                     "or promote products derived from this software without specific prior written permission " + _AS_IS),
+    "BSD": ("*Redistribution and use in source and binary forms, with or without modification, are permitted",),
+    "BSD-3-Clause": (_BSD + "*Neither *the *name of the copyright holder nor the names of its contributors may be used to *endorse "
+                     "or promote products derived from this software without specific prior written permission " + _AS_IS,),
     "Unlicense": ("This is free and *unencumbered software released into the public domain",),
     **{f"{short}-{v}": tuple(_FSF.format(" ".join(f"*{w}" for w in name.split())) + f"{either} *version *{v.removesuffix('.0')}"
                              for either in ("", " either"))
@@ -91,8 +91,8 @@ def known_templates() -> dict[str, list[str]]:
     found: dict[str, list[str]] = {}
     for license_id, names in NAMES.items():
         found[license_id] = [lead + _marked(name) for name in names
-                             for lead in ("Released under the ", "Licensed under ", "Licensed under the ",
-                                          "This work is licensed under the ", "under the terms of the ")]
+                             for lead in ("*Released *under the ", "*Licensed *under ", "*Licensed *under the ",
+                                          "This work is *licensed *under the ", "*under the *terms of the ")]
         found[license_id] += [_marked(f"SPDX-License-Identifier {license_id}{end}") for end in ("", "-only", "-or-later")]
     for license_id, texts in GRANTS.items():
         found.setdefault(license_id, []).extend(texts)
@@ -178,9 +178,9 @@ def notices(text: str, templates: Sequence[Template], coverage: float) -> list[t
     for i, w in enumerate(said):
         if w in wanted:
             places[w].append(i)
-    best: dict[str, tuple] = {}
+    found: set[tuple] = set()
     for name, template, exact in likely:
-        n = len(template)
+        n, counts = len(template), Counter(template)
         # Every notice has each exact word. Of others it has one of any that are more than may be missing.
         tried = 1 if exact else n - ceil(coverage * n) + 1
         by_count = sorted(exact or range(n), key=lambda k: len(places.get(template[k], ())))
@@ -193,18 +193,24 @@ def notices(text: str, templates: Sequence[Template], coverage: float) -> list[t
                 run = [(i, begin + i) for i, w in enumerate(template) if 0 <= begin + i < len(said) and said[begin + i] == w]
                 if len(run) < n:  # not word by word; some may be inserted or missing
                     low = max(0, begin - more)
-                    aligned = [(i, low + j) for i, j in align(template, said[low:begin + n + more])]
+                    around = said[low:begin + n + more]
+                    if (Counter(around) & counts).total() < coverage * n:
+                        continue  # too few of the words are there, in whatever order
+                    aligned = [(i, low + j) for i, j in align(template, around)]
                     run = max((x for x in (run, aligned) if _has_exact(x, exact)), key=len, default=[])
                 if run and len(run) >= coverage * n:
                     first, end = run[0][1], run[-1][1] + 1
                     if end - first <= 1.5 * n + 1:
-                        best[name] = max(best.get(name, (0, 0.0)), (len(run), len(run) / n, -first, end))
+                        found.add((len(run), len(run) / n, -first, end, name))
                         whole_until = end if len(run) == n else whole_until
-    kept: list[tuple[str, float, int, int]] = []
-    for name, (_, share, first, end) in sorted(best.items(), key=lambda x: (x[1], x[0]), reverse=True):
-        if all(end <= k[2] or -first >= k[3] for k in kept):
-            kept.append((name, share, -first, end))
-    return sorted(kept)
+    kept: list[tuple[int, int]] = []  # places that do not overlap, in order
+    best: dict[str, tuple[str, float, int, int]] = {}
+    for _, share, before, end, name in sorted(found, reverse=True):
+        i = bisect_left(kept, (-before, end))
+        if (i == 0 or kept[i - 1][1] <= -before) and (i == len(kept) or kept[i][0] >= end):
+            kept.insert(i, (-before, end))
+            best.setdefault(name, (name, share, -before, end))
+    return sorted(best.values())
 
 
 def _scan(batches: Iterator[pa.RecordBatch], templates: Sequence[Template],
@@ -225,8 +231,9 @@ def scan(docs: DataFrame, templates: Mapping[str, Sequence[str]] | None = None,
 
     One row for each document and license of which a template is covered by at
     least `coverage`, at the place with most of its words; of equal places the
-    first. Of notices that overlap, the one with most words counts. Words are compared in lower case without punctuation. Null and empty texts have no
-    notices. Repeated rows are each scanned; an empty table gives an empty result.
+    first. Of notices that overlap, the one with most words counts; a license whose best place is lost to another one
+    is reported at its next place. A license that is only mentioned, not granted, is none. Words are compared in lower
+    case without punctuation. Null and empty texts have no notices. Repeated rows are each scanned; an empty table gives an empty result.
     """
     return map_batches(docs.where("text is not null").select("doc_id", "text"), _scan,
                        "doc_id long, license string, coverage double, first_word long, end_word long",

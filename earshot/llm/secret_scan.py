@@ -3,8 +3,9 @@
 Any long run of token characters with a digit is a candidate, and so is every
 value assigned to a name with a secret word in it. A forest trained
 on labelled findings tells credentials from commit hashes, card and order
-numbers, placeholders and the like by the candidate's shape, by how much of it
-is made of dictionary words, and by the path and the words around it.
+numbers, placeholders and the like by the candidate's shape, by how usual its
+letter pairs and words are in the text around labelled findings, and by the path
+and the words around it.
 """
 
 from __future__ import annotations
@@ -32,7 +33,9 @@ DICTIONARY = ("example", "sample", "test", "dummy", "placeholder", "changeme", "
               "password", "version", "release", "image", "file", "page", "article", "index", "user", "order", "name")
 SECRET_WORDS = r"(?i)(secret|token|passw|pwd|api.?key|access.?key|auth|bearer|credential|private)"
 REFERENCE_WORDS = r"(?i)(commit|sha\d*|md5|hash|checksum|digest|revision|uuid|order|invoice|isbn|card|phone|id)\W*$"
-FEATURES = ("length", "digits", "upper", "distinct", "transitions", "dictionary", "assigned", "quoted",
+COMMON_SHARE = 0.9
+VOCABULARY_WORDS = 5000
+FEATURES = ("length", "digits", "upper", "distinct", "transitions", "common_pairs", "dictionary", "assigned", "quoted",
             "secret_before", "reference_before", "secret_after", "test_path", "url_before")
 
 
@@ -49,8 +52,31 @@ def candidates(docs: DataFrame) -> DataFrame:
     return rows.select("doc_id", "path", F.inline(around))
 
 
-def with_features(rows: DataFrame, dictionary: Sequence[str] = DICTIONARY) -> DataFrame:
-    """Add the columns of `FEATURES`."""
+def _letter_pairs(text: Column) -> Column:
+    """All neighbouring letters a to z, in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit("(?=([a-z]{2}))"), F.lit(1))
+
+
+def learned_words(labelled: DataFrame) -> tuple[list[str], list[str]]:
+    """The letter pairs and the words that are usual in the text around labelled findings.
+
+    The pairs are the most frequent ones that together make up `COMMON_SHARE` of
+    all; the words have four letters or more, at most `VOCABULARY_WORDS` of them.
+    """
+    around = labelled.select(F.concat_ws(" ", "before", "after").alias("text"))
+    pairs = around.select(F.explode(_letter_pairs(F.col("text"))).alias("pair")).groupBy("pair").count().collect()  # 676 at most
+    total, seen, common = sum(r["count"] for r in pairs), 0, []
+    for row in sorted(pairs, key=lambda r: (-r["count"], r.pair)):
+        if seen < COMMON_SHARE * total:
+            common.append(row.pair)
+            seen += row["count"]
+    words = (around.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]{4,}\b"), F.lit(0))).alias("word"))
+             .groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(VOCABULARY_WORDS))
+    return common, [r.word for r in words.collect()]
+
+
+def with_features(rows: DataFrame, common_pairs: Sequence[str] = (), vocabulary: Sequence[str] = ()) -> DataFrame:
+    """Add the columns of `FEATURES`, given what `learned_words` returns."""
     token, length = F.col("candidate"), F.greatest(F.length("candidate"), F.lit(1))
     before, after = F.coalesce("before", F.lit("")), F.coalesce("after", F.lit(""))
 
@@ -61,11 +87,15 @@ def with_features(rows: DataFrame, dictionary: Sequence[str] = DICTIONARY) -> Da
         return F.coalesce(held, F.lit(False)).cast("double")
 
     kinds = r"(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])|(?<=[a-z])(?=[A-Z])|(?<=[A-Za-z0-9])(?=[+/_=-])"
+    pairs, parts = _letter_pairs(token), F.split(F.lower(token), "[^a-z]+")
     return rows.withColumns({
         "length": F.length(token).cast("double"), "digits": share("[0-9]"), "upper": share("[A-Z]"),
         "distinct": F.size(F.array_distinct(F.split(F.lower(token), ""))) / F.least(length, F.lit(36)),
         "transitions": share(kinds),
-        "dictionary": 1 - F.length(F.regexp_replace(token, f"(?i)({'|'.join(dictionary)})", "")) / length,
+        "common_pairs": F.size(F.filter(pairs, lambda p: p.isin(list(common_pairs)))) / F.greatest(F.size(pairs), F.lit(1)),
+        "dictionary": F.greatest(1 - F.length(F.regexp_replace(token, f"(?i)({'|'.join(DICTIONARY)})", "")) / length,
+                                 F.aggregate(F.filter(parts, lambda w: w.isin(list(vocabulary))), F.lit(0),
+                                             lambda n, w: n + F.length(w)) / length),
         "assigned": flag(before.rlike(r"(=|:|=>)\s*[\"'`]?$")), "quoted": flag(before.rlike("[\"'`]$")),
         "secret_before": flag(before.rlike(SECRET_WORDS)), "reference_before": flag(before.rlike(REFERENCE_WORDS)),
         "secret_after": flag(after.rlike(SECRET_WORDS)),
@@ -87,9 +117,11 @@ def scan(docs: DataFrame, labelled: DataFrame, threshold: float = 0.5) -> DataFr
     """
     if "path" not in docs.columns:
         docs = docs.withColumn("path", F.lit(None).cast("string"))
-    found = with_features(candidates(docs))
-    known = stored(with_features(labelled.where("candidate is not null and label in (0, 1)")
-                                 .orderBy(F.xxhash64("candidate", "before")).limit(TRAINING_ROWS)), "secret-training")
+    examples = stored(labelled.where("candidate is not null and label in (0, 1)")
+                      .orderBy(F.xxhash64("candidate", "before", "after", "path", "label")).limit(TRAINING_ROWS), "secret-examples")
+    usual = learned_words(examples)
+    found = with_features(candidates(docs), *usual)
+    known = stored(with_features(examples, *usual), "secret-training")
     if known.select("label").distinct().count() < 2:
         scored = found.withColumn("score", F.lit(None).cast("double"))
     else:
