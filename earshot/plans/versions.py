@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.jsonlines import classify_lines
 from ..schemas import TRACK_ATTRIBUTES
 from ..sources import tables
 
@@ -47,6 +48,21 @@ def source_redelivery_counts_of(lines: DataFrame, earlier: DataFrame) -> DataFra
         "source_file", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("added", "removed", "changed")])
 
 
+def quarantined_lines_redelivered_of(quarantine: DataFrame, lines: DataFrame) -> DataFrame:
+    """What became of each quarantined line whose source was delivered again.
+
+    ``status`` is that of the line now delivered in its place, or absent if there
+    is none; ``same_text`` tells whether the sender left it as it was. Only the
+    lines in quarantined places are parsed.
+    """
+    held = (quarantine.select(*_LINE, "raw_json")
+            .join(lines.select("source_file").distinct(), "source_file", "left_semi"))
+    placed = held.join(lines.select(*_LINE, "line"), _LINE, "left")
+    return classify_lines(placed).select(
+        *_LINE, F.when(F.col("line").isNull(), "absent").otherwise(F.col("status")).alias("status"),
+        F.when(F.col("line").isNotNull(), F.col("line").eqNullSafe(F.col("raw_json"))).alias("same_text"))
+
+
 def track_attribute_history_of(versions: DataFrame) -> DataFrame:
     """One row per attribute that a load changed, against the track's row of the load before it.
 
@@ -71,5 +87,9 @@ def source_redelivery_counts(spark, tables_dir):
     return source_redelivery_counts_of(tables.export_lines(spark, tables_dir), tables.earlier_lines(spark, tables_dir))
 
 
+def quarantined_lines_redelivered(spark, tables_dir):
+    return quarantined_lines_redelivered_of(tables.quarantine_log(spark, tables_dir), tables.export_lines(spark, tables_dir))
+
+
 def track_attribute_history(spark, tables_dir):
     return track_attribute_history_of(tables.track_versions(spark, tables_dir))

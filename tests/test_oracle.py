@@ -2,7 +2,7 @@
 
 import pytest
 
-from earshot.plans import checks, repair, reports, sessions, versions
+from earshot.plans import charts, checks, repair, reports, sessions, versions
 
 from .oracle import assert_same_rows, read_sql, sql_names
 
@@ -10,11 +10,11 @@ from .oracle import assert_same_rows, read_sql, sql_names
 ORDERED = {"top_users", "first_listen_per_user", "top_days_per_user", "daily_active_users", "rolling_active_users",
            "top_tracks", "top_artists", "new_users_per_day", "user_listening_streaks", "hourly_listening_profile",
            "weekly_retention_cohorts", "late_listen_report", "source_listen_counts", "quarantine_error_summary",
-           "track_first_heard", "user_listening_sessions"}
+           "track_first_heard", "user_listening_sessions", "weekly_track_chart"}
 
 
 def job(name):
-    for module in (reports, checks, repair, sessions, versions):
+    for module in (reports, charts, checks, repair, sessions, versions):
         if hasattr(module, name):
             return getattr(module, name)
     raise LookupError(name)
