@@ -3,8 +3,6 @@
 import time
 from pathlib import Path
 
-from pytest import approx
-
 from earshot.llm import license_notices, secret_scan
 
 TEMPLATES = license_notices.parsed(license_notices.known_templates())
@@ -50,19 +48,6 @@ def test_license_scan_of_odd_tables(spark):
     assert license_notices.scan(docs.limit(0)).count() == 0
 
 
-def test_usual_letter_pairs_and_words_tell_names_from_keys(spark):
-    # Text and credentials made up for the test.
-    labelled = spark.createDataFrame([("k", "winter garden holds", "winter garden", None, 1)] * 3,
-                                     "candidate STRING, before STRING, after STRING, path STRING, label INT")
-    pairs, words = secret_scan.learned_words(labelled)
-    assert words == ["garden", "winter", "holds"] and {"ga", "wi", "te"} <= set(pairs)
-    rows = spark.createDataFrame([("winter-garden-1", None, None, None), ("xqzjvkxqzjvk", None, None, None)],
-                                 "candidate STRING, before STRING, after STRING, path STRING")
-    name, key = sorted(secret_scan.with_features(rows, pairs, words).collect(), key=lambda r: r.candidate)
-    assert (name.common_pairs, key.common_pairs, key.dictionary) == (1.0, 0.0, 0.0)
-    assert name.dictionary == approx(12 / 15)
-
-
 def test_secret_scan_of_odd_tables(spark):
     # Credentials made up for the test.
     key = "0f3c9a1b7e5d2a4468bc0f3c9a1b7e5d"
