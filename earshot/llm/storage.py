@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import import_on_workers, scratch_path
+from ..session import import_on_workers, stored
 from ..sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -18,17 +18,6 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write `df` below the session's shared checkpoint folder and read it back.
-
-    This cuts the lineage: a lost executor costs the tasks that read the table,
-    not the steps that made it.
-    """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def map_batches(df: DataFrame, function: Callable, schema: str, **settings) -> DataFrame:
     """Apply a function from Arrow batches to Arrow batches to every partition."""
     import_on_workers(df.sparkSession)

@@ -351,9 +351,8 @@ def co_listened_track_pairs_of(log: DataFrame, k: int = 20, min_shared: int = 2,
     """Per track, the k other tracks with most shared listeners (at least min_shared).
 
     Users with up to max_tracks_per_user distinct tracks (by default chosen
-    from the number of tracks) contribute their track pairs through a join;
-    heavier users, who count like any other, are handled as dense blocks (see
-    ``top_cooccurring``), so no heavy user's track pairs are listed one by one.
+    so that few exceed it) have their track pairs counted one by one. Heavier
+    users count like any other, at less cost (see ``top_cooccurring``).
     """
     listens = dedupe_listens(log.select("listen_id", "user_name", "track_key", "listened_at_ts",
                                         "ingested_at", "source_file"))
