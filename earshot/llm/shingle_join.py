@@ -18,6 +18,8 @@ within a group that is already known.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ from .word_hashes import as_long, list_column, mixed, text_chunks, window_hashes
 SHINGLE_WORDS = 4
 PERCENT = 85
 COMMON_SHARE = 0.00005
-BUCKET_BITS = 24
+MOST_BUCKET_BITS = 24
 MOST_MATCHES = 8
 COUNTED_AT_ONCE = 1_500_000
 BROADCAST_IDS = 1_000_000
@@ -58,23 +60,27 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
     return shingles[first], np.searchsorted(text[first], np.arange(len(lengths) + 1))
 
 
-def _buckets(shingles: np.ndarray) -> np.ndarray:
-    return (mixed(shingles) >> np.uint64(64 - BUCKET_BITS)).astype(np.uint32)
+def _buckets(shingles: np.ndarray, bits: int) -> np.ndarray:
+    return (mixed(shingles) >> np.uint64(64 - bits)).astype(np.uint32)
 
 
-def _bucket_entries(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The bucket of every shingle of every text, 2**16 neighbouring buckets to a row."""
+def _bucket_entries(batches: Iterator[pa.RecordBatch], width: int, bits: int) -> Iterator[pa.RecordBatch]:
+    """The bucket of every shingle of every text, 2**16 neighbouring buckets to a row.
+
+    A row has the steps between its sorted buckets: first all low bytes, then
+    the high ones, which are nearly all zero and compress to nothing.
+    """
     def rows(found: list[np.ndarray]) -> pa.RecordBatch:
         buckets = np.sort(np.concatenate([np.empty(0, np.uint32), *found]))
         parts, starts = np.unique(buckets >> np.uint32(16), return_index=True)
-        inside = np.split(buckets.astype(np.uint16), starts[1:])
+        inside = [np.diff(part, prepend=part[:1] >> 16 << 16).astype("<u2") for part in np.split(buckets, starts[1:])]
         return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(
-            [part.tobytes() for part in inside[:len(parts)]], pa.binary())], ["part", "buckets"])
+            [part.view(np.uint8).reshape(-1, 2).T.tobytes() for part in inside[:len(parts)]], pa.binary())], ["part", "buckets"])
 
     found = []
     for batch in batches:
         for _, _, data, offsets in text_chunks(batch.column("text")):
-            found.append(_buckets(shingle_sets(data, offsets, width)[0]))
+            found.append(_buckets(shingle_sets(data, offsets, width)[0], bits))
             if sum(map(len, found)) >= COUNTED_AT_ONCE:
                 yield rows(found)
                 found = []
@@ -82,25 +88,31 @@ def _bucket_entries(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[p
 
 
 def _bucket_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The counts of each part's buckets, as eighths of their binary logarithm."""
-    counts = {}
-    for batch in batches:
-        for part, buckets in zip(batch.column("part").to_pylist(), batch.column("buckets")):
-            counts.setdefault(part, np.zeros(1 << 16, np.int64))
-            counts[part] += np.bincount(np.frombuffer(buckets.as_buffer(), np.uint16), minlength=1 << 16)
-    levels = [np.minimum(255, np.rint(8 * np.log2(np.maximum(n, 1)))).astype(np.uint8).tobytes() for n in counts.values()]
-    yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.int32()), pa.array(levels, pa.binary())], ["part", "levels"])
-
-
-def shingle_levels(texts: DataFrame, width: int) -> np.ndarray:
-    """About how many texts hold a shingle, for each of 2**BUCKET_BITS buckets of shingles by hash.
-
-    The table has one byte for each bucket, however large the collection is. It
-    only sets the order of shingles; the result of the join does not depend on it.
+    """The counts of each part's buckets, as eighths of their binary logarithm. Rows of a part come together."""
+    def level(part: int, counts: np.ndarray) -> pa.RecordBatch:
+        levels = np.minimum(255, np.rint(8 * np.log2(np.maximum(counts, 1)))).astype(np.uint8)
+        return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([levels.tobytes()], pa.binary())], ["part", "levels"])
+
+    rows = ((part.as_py(), steps) for batch in batches for part, steps in zip(batch.column("part"), batch.column("buckets")))
+    for part, found in groupby(rows, key=itemgetter(0)):
+        counts = np.zeros(1 << 16, np.int64)
+        for _, steps in found:
+            low, high = np.frombuffer(steps.as_buffer(), np.uint8).reshape(2, -1).astype(np.int64)
+            counts += np.bincount(np.cumsum(low + 256 * high), minlength=1 << 16)
+        yield level(part, counts)
+
+
+def shingle_levels(texts: DataFrame, width: int, text_bytes: int) -> np.ndarray:
+    """About how many texts hold a shingle, for each of 2**bits buckets of shingles by hash.
+
+    The table has one byte for each bucket, and more buckets than the texts have
+    shingles, up to 2**MOST_BUCKET_BITS however large the collection is. It only
+    sets the order of shingles; the result of the join does not depend on it.
     """
-    entries = map_batches(texts.select("text"), _bucket_entries, "part int, buckets binary", width=width)
-    levels = np.zeros((1 << BUCKET_BITS - 16, 1 << 16), np.uint8)
-    for part, found in map_batches(entries.repartition("part"), _bucket_levels, "part int, levels binary").collect():
+    bits = min(MOST_BUCKET_BITS, max(16, text_bytes.bit_length()))
+    entries = map_batches(texts.select("text"), _bucket_entries, "part int, buckets binary", width=width, bits=bits)
+    levels = np.zeros((1 << bits - 16, 1 << 16), np.uint8)
+    for part, found in map_batches(entries.repartition("part").sortWithinPartitions("part"), _bucket_levels, "part int, levels binary").collect():
         levels[part] = np.frombuffer(found, np.uint8)
     return levels.ravel()
 
@@ -116,7 +128,7 @@ def prefix(shingles: np.ndarray, percent: int, levels: np.ndarray, common: int)
     The costs of m required matches are the documents met through the prefix
     and the comparisons that follow: each candidate uses up m of those meetings.
     """
-    own = levels[_buckets(shingles)]
+    own = levels[_buckets(shingles, len(levels).bit_length() - 1)]
     order = np.lexsort((shingles, own))
     base = len(shingles) - -(-percent * len(shingles) // 100)
     matches = np.arange(1, min(MOST_MATCHES, len(shingles) - base) + 1)
@@ -303,10 +315,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
     gives an empty result. Shingles and sets are compared through 64-bit hashes.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    levels = shingle_levels(texts, width)
+    size = texts.agg(F.count("*").alias("texts"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    levels = shingle_levels(texts, width, size.bytes)
     rows = stored(map_batches(
         texts, _prefixes, "doc_id long, set_id long, n long, need int, common int, prefix array<long>",
-        width=width, percent=percent, levels=levels, common=common_level(levels, texts.count())), "shingle-prefixes")
+        width=width, percent=percent, levels=levels, common=common_level(levels, size.texts)), "shingle-prefixes")
 
     entries = rows.where("n > 0").select("set_id", F.posexplode("prefix").alias("place", "shingle"))
     shared = (entries.groupBy("shingle").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"))
