@@ -35,6 +35,8 @@ COMMON_SHARE = 0.00005
 MOST_BUCKET_BITS = 24
 MOST_MATCHES = 8
 COUNTED_AT_ONCE = 1_500_000
+# Hashing takes some 50 bytes of memory for each byte of text at once.
+TEXT_BYTES_AT_ONCE = 500_000
 BROADCAST_IDS = 1_000_000
 CROWDED = 8
 
@@ -79,7 +81,7 @@ def _bucket_entries(batches: Iterator[pa.RecordBatch], width: int, bits: int) ->
 
     found = []
     for batch in batches:
-        for _, _, data, offsets in text_chunks(batch.column("text")):
+        for _, _, data, offsets in text_chunks(batch.column("text"), TEXT_BYTES_AT_ONCE):
             found.append(_buckets(shingle_sets(data, offsets, width)[0], bits))
             if sum(map(len, found)) >= COUNTED_AT_ONCE:
                 yield rows(found)
@@ -146,7 +148,7 @@ def _set_ids(shingles: np.ndarray, at: np.ndarray) -> pa.Array:
 def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, levels: np.ndarray,
               common: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, end, data, offsets in text_chunks(batch.column("text")):
+        for first, end, data, offsets in text_chunks(batch.column("text"), TEXT_BYTES_AT_ONCE):
             shingles, at = shingle_sets(data, offsets, width)
             found = [prefix(shingles[a:b], percent, levels, common) if b > a else (shingles[:0], 0, 0)
                      for a, b in zip(at[:-1], at[1:])]
@@ -163,7 +165,7 @@ def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, level
 
 def _whole_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, end, data, offsets in text_chunks(batch.column("text")):
+        for first, end, data, offsets in text_chunks(batch.column("text"), TEXT_BYTES_AT_ONCE):
             shingles, at = shingle_sets(data, offsets, width)
             yield pa.RecordBatch.from_arrays([_set_ids(shingles, at), list_column(as_long(shingles), at)],
                                              ["set_id", "shingles"])

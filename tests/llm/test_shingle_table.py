@@ -1,5 +1,10 @@
 """What the near-duplicate join sends around does not exceed what its texts need."""
 
+import random
+import tracemalloc
+
+import pyarrow as pa
+
 from earshot.llm import shingle_join
 
 
@@ -7,3 +12,15 @@ def test_few_texts_need_a_small_table_of_counts(spark):
     texts = spark.createDataFrame([("a b c d e",), ("a b c d f",), ("",)], "text STRING")
     levels = shingle_join.shingle_levels(texts, 4, 18)
     assert len(levels) == 1 << 16 and sorted(levels[levels > 0]) == [8]
+
+
+def test_a_batch_of_texts_is_hashed_in_little_memory():
+    rng = random.Random(2)
+    # Made-up texts of 4 MB in all.
+    texts = [" ".join(f"{rng.randrange(10 ** 6):06d}" for _ in range(600)) for _ in range(1000)]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    tracemalloc.start()
+    sets = sum(found.num_rows for found in shingle_join._whole_sets(iter([batch]), 4))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sets == 1000 and peak < 50_000_000
