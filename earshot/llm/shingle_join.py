@@ -17,6 +17,7 @@ within a group that is already known.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -93,7 +94,7 @@ def _bucket_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """The counts of each part's buckets, as eighths of their binary logarithm. Rows of a part come together."""
     def level(part: int, counts: np.ndarray) -> pa.RecordBatch:
         levels = np.minimum(255, np.rint(8 * np.log2(np.maximum(counts, 1)))).astype(np.uint8)
-        return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([levels.tobytes()], pa.binary())], ["part", "levels"])
+        return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([zlib.compress(levels, 1)], pa.binary())], ["part", "levels"])
 
     rows = ((part.as_py(), steps) for batch in batches for part, steps in zip(batch.column("part"), batch.column("buckets")))
     for part, found in groupby(rows, key=itemgetter(0)):
@@ -115,7 +116,7 @@ def shingle_levels(texts: DataFrame, width: int, text_bytes: int) -> np.ndarray:
     entries = map_batches(texts.select("text"), _bucket_entries, "part int, buckets binary", width=width, bits=bits)
     levels = np.zeros((1 << bits - 16, 1 << 16), np.uint8)
     for part, found in map_batches(entries.repartition("part").sortWithinPartitions("part"), _bucket_levels, "part int, levels binary").collect():
-        levels[part] = np.frombuffer(found, np.uint8)
+        levels[part] = np.frombuffer(zlib.decompress(found), np.uint8)
     return levels.ravel()
 
 
@@ -145,8 +146,9 @@ def _set_ids(shingles: np.ndarray, at: np.ndarray) -> pa.Array:
     return pa.array(as_long(mixed((sums[at[1:]] - sums[at[:-1]]) ^ np.diff(at).astype(np.uint64))))
 
 
-def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, levels: np.ndarray,
+def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, packed_levels: bytes,
               common: int) -> Iterator[pa.RecordBatch]:
+    levels = np.frombuffer(zlib.decompress(packed_levels), np.uint8)
     for batch in batches:
         for first, end, data, offsets in text_chunks(batch.column("text"), TEXT_BYTES_AT_ONCE):
             shingles, at = shingle_sets(data, offsets, width)
@@ -319,9 +321,13 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     size = texts.agg(F.count("*").alias("texts"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
     levels = shingle_levels(texts, width, size.bytes)
+    common = common_level(levels, size.texts)
+    # Spark keeps what its tasks are called with in the driver's memory and in each executor's, so the table travels packed.
+    packed_levels = zlib.compress(levels, 1)
+    del levels
     rows = stored(map_batches(
         texts, _prefixes, "doc_id long, set_id long, n long, need int, common int, prefix array<long>",
-        width=width, percent=percent, levels=levels, common=common_level(levels, size.texts)), "shingle-prefixes")
+        width=width, percent=percent, packed_levels=packed_levels, common=common), "shingle-prefixes")
 
     entries = rows.where("n > 0").select("set_id", F.posexplode("prefix").alias("place", "shingle"))
     shared = (entries.groupBy("shingle").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"))
