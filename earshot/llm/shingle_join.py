@@ -8,6 +8,9 @@ chooses its own prefix length by the estimated cost of its candidates: a longer
 prefix meets more documents, but asks for more matches before whole sets are
 compared.
 
+Texts that share too few shingles with all others together are set aside before
+that, so the join only meets those that may have a near duplicate.
+
 Whole sets are compared in two steps. First each document is compared with one
 pivot per shared prefix shingle, which settles large groups of near copies with
 a few comparisons per document. Then only pairs are formed whose documents are
@@ -27,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..operators.components import linked_groups
+from .lone_texts import texts_that_may_link
 from .storage import map_batches, read, stored
 from .word_hashes import as_long, list_column, mixed, text_chunks, window_hashes, word_hashes
 
@@ -190,9 +194,7 @@ def _compared(pairs: DataFrame, members: DataFrame, texts: DataFrame, width: int
     pairs = stored(pairs, "shingle-pairs")
     ends = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
     wanted = stored(members.select("set_id", "doc_id").join(ends, "set_id"), "shingle-wanted")
-    # The texts stay where they are while the ids fit in memory, and are shuffled beyond that.
-    ids = wanted.select("doc_id").hint("broadcast" if wanted.count() <= BROADCAST_IDS else "merge")
-    sets = stored(map_batches(texts.join(ids, "doc_id"), _whole_sets, "set_id long, shingles array<long>", width=width),
+    sets = stored(map_batches(_texts_of(texts, wanted.select("doc_id")), _whole_sets, "set_id long, shingles array<long>", width=width),
                   "shingle-sets")
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
@@ -319,6 +321,22 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
     gives an empty result. Shingles and sets are compared through 64-bit hashes.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    text_bytes = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    judged = stored(texts_that_may_link(texts, shingle_sets, width, percent, text_bytes), "shingle-judged")
+    may_link = stored(judged.where("may_link").select("doc_id").dropna().distinct(), "shingle-may-link")
+    alone = judged.dropna(subset="doc_id").join(may_link, "doc_id", "left_anti").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
+    texts = stored(_texts_of(texts, may_link).unionByName(texts.where("doc_id IS NULL")), "shingle-texts")
+    return _linked_texts(texts, width, percent).unionByName(alone)
+
+
+def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts with one of these ids. They stay where they are while the ids fit in memory, and are shuffled beyond that."""
+    return texts.join(ids.hint("broadcast" if ids.count() <= BROADCAST_IDS else "merge"), "doc_id")
+
+
+def _linked_texts(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The result of near_duplicate_groups for texts that may have near duplicates."""
     size = texts.agg(F.count("*").alias("texts"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
     levels = shingle_levels(texts, width, size.bytes)
     common = common_level(levels, size.texts)
