@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, functions as F
 from .storage import map_batches
 from .word_hashes import mixed, text_chunks
 
-SENT_AT_ONCE = 1_500_000
+# Sorting takes some 100 bytes of memory for each shingle at once.
+SENT_AT_ONCE = 400_000
 TEXT_BYTES_AT_ONCE = 500_000
 MOST_PARTS_BITS = 13
 # The number of a text within its chunk has 20 bits; the last number stands for no text.
@@ -125,7 +126,7 @@ def texts_that_may_link(texts: DataFrame, sets: Callable, width: int, percent: i
     are cut to a length at which few are equal by chance; those that are can
     only let a text pass.
     """
-    part_bits = min(MOST_PARTS_BITS, (text_bytes >> 20).bit_length())
+    part_bits = min(MOST_PARTS_BITS, (text_bytes >> 22).bit_length())
     value_bits = min(31, 44 - part_bits, max(20, (text_bytes >> part_bits).bit_length() + 3))
     sent = map_batches(texts, _sent, _ROW, sets=sets, width=width, part_bits=part_bits, value_bits=value_bits)
     again = map_batches(sent.repartition("part", F.when(F.col("part") < 0, F.col("chunk"))).sortWithinPartitions("part"), _seen_again, _ROW)

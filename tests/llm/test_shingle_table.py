@@ -3,6 +3,7 @@
 import random
 import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import pyarrow as pa
 
@@ -49,3 +50,16 @@ def test_rows_without_or_with_the_same_doc_id_are_each_returned(spark):
     groups = shingle_join.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in groups.collect()) == [
         (0, 0), (0, 1), (1, 1), (1, 1), (2, 2), (2, 2), (3, 3), (4, 4)]
+
+
+def test_shingles_are_sent_in_little_memory(monkeypatch):
+    monkeypatch.setattr(lone_texts, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    rng = random.Random(4)
+    # Made-up texts with 1.6 million shingles in all.
+    texts = [" ".join(map(str, rng.choices(range(10 ** 6), k=403))) for _ in range(4000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(4000)), "text": texts})
+    tracemalloc.start()
+    chunks = {chunk for rows in lone_texts._sent(iter([batch]), shingle_join.shingle_sets, 4, 4, 24) for chunk in rows["chunk"].to_pylist()}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(chunks) >= 4 and peak < 60_000_000
